@@ -79,6 +79,27 @@ def listening_summary(plays: DataFrame, by: Sequence[str] = (), year: int | None
     return _finish(agg, by, covered)
 
 
+def summary_from_facts(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The summary of `listening_summary` from pre-aggregated play facts.
+
+    `facts` holds one row per (group, date, URI, artist, album) with exact
+    `_ms` and `_plays`; sums, distinct counts and date bounds over it equal
+    those over the plays themselves.
+    """
+    agg = facts.groupBy(*by).agg(
+        F.sum("_ms").alias("_ms"),
+        F.sum("_plays").alias("_plays"),
+        F.count_distinct("date").alias("_days"),
+        F.min("date").alias("_first"),
+        F.max("date").alias("_last"),
+        F.count_distinct(URI).alias("_songs"),
+        F.count_distinct(ARTIST).alias("_artists"),
+        F.count_distinct(ARTIST, ALBUM).alias("_albums"),
+    )
+    covered = (F.datediff(F.col("_last"), F.col("_first")) + 1).cast("bigint")
+    return _finish(agg, by, covered)
+
+
 def wrapped_summary(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Summary per group and calendar year over that year's wrapped range.
 

@@ -124,7 +124,16 @@ def hyperfixation_songs(
     daily aggregate.
     """
     _check_days(n_days)
-    rolled = _rolling(daily_song_ms(plays, by, year), by, n_days)
+    return hyperfixation_from_daily(daily_song_ms(plays, by, year), by, n_days)
+
+
+def hyperfixation_from_daily(daily: DataFrame, by: Sequence[str] = (), n_days: int = 7) -> DataFrame:
+    """Burst peaks from a per-day, per-URI table (`daily_song_ms` columns).
+
+    Lets incrementally maintained daily tables feed the same computation.
+    """
+    _check_days(n_days)
+    rolled = _rolling(daily, by, n_days)
     return (
         rolled.groupBy(*by, ARTIST, TRACK)
         .agg(F.max("_cum_ms").alias("_peak_ms"), F.max("_cum_plays").alias("max_cumsum_num_plays"))
