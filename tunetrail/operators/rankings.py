@@ -196,14 +196,16 @@ def song_totals_by_name(plays: DataFrame, by: Sequence[str] = (), year: int | No
     )
 
 
-SONG_ORDER = [F.col("total_num_plays").desc(), F.col(ARTIST).asc(), F.col(TRACK).asc()]
+def song_order() -> list[Column]:
+    """Song ranking order: plays descending, then artist and track ascending."""
+    return [F.col("total_num_plays").desc(), F.col(ARTIST).asc(), F.col(TRACK).asc()]
 
 
 def top_songs_ms(
     plays: DataFrame, by: Sequence[str] = (), year: int | None = None, n: int = 10
 ) -> DataFrame:
     """Top `n` song names of each group by plays, with `rank` and exact `_ms`."""
-    return top_n(song_name_ms(plays, by, year), by, SONG_ORDER, n)
+    return top_n(song_name_ms(plays, by, year), by, song_order(), n)
 
 
 def top_songs(plays: DataFrame, by: Sequence[str] = (), year: int | None = None, n: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetrail.functions.columns import minutes, wrapped_range
-from tunetrail.operators.rankings import SONG_ORDER, _artist_ms, song_name_ms, top_n
+from tunetrail.operators.rankings import _artist_ms, song_order, song_name_ms, top_n
 from tunetrail.schema import ARTIST, MS, TRACK, URI, USERNAME
 
 
@@ -49,7 +49,7 @@ def wrapped_report(
         [F.col(ARTIST), minutes("_ms").alias("total_mins_played"), F.col("num_plays")],
         "top_artists",
     )
-    songs = top_n(song_name_ms(scoped, by, None), by, SONG_ORDER, n_songs)
+    songs = top_n(song_name_ms(scoped, by, None), by, song_order(), n_songs)
     songs = _nested_top(
         songs,
         by,

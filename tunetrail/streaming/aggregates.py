@@ -63,25 +63,32 @@ def current_rows(spark: SparkSession, changelog_path: str, keys: Sequence[str])
     )
 
 
-# Keys and measures of the maintained tables.
+# Keys and measures of the maintained tables.  Measures are functions so
+# that importing this module needs no running Spark session.
 
 DAILY_KEYS = (USERNAME, "date")
-DAILY_MEASURES = (F.sum(MS).alias("_ms"), F.count(F.lit(1)).alias("num_plays"))
-
 ARTIST_KEYS = (USERNAME, ARTIST)
-ARTIST_MEASURES = DAILY_MEASURES
-
 SONG_KEYS = (URI,)
-SONG_MEASURES = (
-    F.sum(MS).alias("_ms"),
-    F.count(F.lit(1)).alias("total_num_plays"),
-    first_seen(ARTIST, TRACK).alias("_first"),
-)
-
 # Daily song rows per listener: the input of burst detection.
 DAILY_SONG_KEYS = (USERNAME, "date", URI)
-DAILY_SONG_MEASURES = SONG_MEASURES
-
 # Play facts per listener: enough for exact sums and distinct counts.
 FACT_KEYS = (USERNAME, "date", URI, ARTIST, ALBUM)
-FACT_MEASURES = (F.sum(MS).alias("_ms"), F.count(F.lit(1)).alias("_plays"))
+
+
+def play_measures() -> list[Column]:
+    """Exact milliseconds and plays."""
+    return [F.sum(MS).alias("_ms"), F.count(F.lit(1)).alias("num_plays")]
+
+
+def song_measures() -> list[Column]:
+    """Exact milliseconds, plays and first-seen names."""
+    return [
+        F.sum(MS).alias("_ms"),
+        F.count(F.lit(1)).alias("total_num_plays"),
+        first_seen(ARTIST, TRACK).alias("_first"),
+    ]
+
+
+def fact_measures() -> list[Column]:
+    """Exact milliseconds and plays of play facts."""
+    return [F.sum(MS).alias("_ms"), F.count(F.lit(1)).alias("_plays")]

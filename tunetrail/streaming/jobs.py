@@ -51,7 +51,7 @@ def stream_clean_listening_history(spark: SparkSession, tables_dir: str) -> Data
 
 def stream_listener_daily_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep each listener's daily minutes and plays current."""
-    rows = _maintain(spark, tables_dir, "stream_listener_daily_plays", agg.DAILY_KEYS, agg.DAILY_MEASURES)
+    rows = _maintain(spark, tables_dir, "stream_listener_daily_plays", agg.DAILY_KEYS, agg.play_measures())
     return rows.select(
         USERNAME,
         "date",
@@ -63,13 +63,13 @@ def stream_listener_daily_plays(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_listener_artist_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep every listener's per-artist minutes and plays current."""
-    rows = _maintain(spark, tables_dir, "stream_listener_artist_totals", agg.ARTIST_KEYS, agg.ARTIST_MEASURES)
+    rows = _maintain(spark, tables_dir, "stream_listener_artist_totals", agg.ARTIST_KEYS, agg.play_measures())
     return rows.select(USERNAME, ARTIST, minutes("_ms").alias("total_mins_played"), "num_plays")
 
 
 def stream_global_song_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep platform-wide per-URI minutes, plays and first-seen names current."""
-    rows = _maintain(spark, tables_dir, "stream_global_song_totals", agg.SONG_KEYS, agg.SONG_MEASURES)
+    rows = _maintain(spark, tables_dir, "stream_global_song_totals", agg.SONG_KEYS, agg.song_measures())
     return rows.select(
         URI,
         minutes("_ms").alias("total_mins_played"),
@@ -85,7 +85,7 @@ def stream_listener_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stream maintains play facts per (listener, date, URI, artist,
     album); the summary is an aggregate over those facts.
     """
-    facts = _maintain(spark, tables_dir, "stream_listener_summary", agg.FACT_KEYS, agg.FACT_MEASURES)
+    facts = _maintain(spark, tables_dir, "stream_listener_summary", agg.FACT_KEYS, agg.fact_measures())
     return summary_from_facts(facts, (USERNAME,))
 
 
@@ -97,7 +97,7 @@ def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str) -> DataF
     from them.
     """
     rows = _maintain(
-        spark, tables_dir, "stream_listener_hyperfixation", agg.DAILY_SONG_KEYS, agg.DAILY_SONG_MEASURES
+        spark, tables_dir, "stream_listener_hyperfixation", agg.DAILY_SONG_KEYS, agg.song_measures()
     )
     daily = rows.select(
         USERNAME,
