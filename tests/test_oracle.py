@@ -9,9 +9,9 @@ import pytest
 
 from compare import duck_rows, first_difference, spark_rows
 from conftest import duck_for
-from tunetrail.plans import cleaning, ingest, listener, platform
+from tunetrail.plans import cleaning, ingest, listener, platform, steps
 
-MODULES = (cleaning, ingest, listener, platform)
+MODULES = (cleaning, ingest, listener, platform, steps)
 CASES = [
     (module, name.lower()[: -len("_sql")])
     for module in MODULES

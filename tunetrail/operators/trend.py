@@ -39,7 +39,10 @@ ROBUST_PASSES = 3
 def lowess(x: np.ndarray, y: np.ndarray, frac: float = SPAN, passes: int = ROBUST_PASSES) -> np.ndarray:
     """Robust LOWESS fit of `y` against `x` (one value per point).
 
-    Returns NaN for every point when there are fewer than two points.
+    Returns NaN for every point when there are fewer than two points.  The
+    weighted line at every point comes from weighted moments computed as
+    matrix-vector products; `x` is centred first so the moments do not
+    lose precision.
     """
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
@@ -48,13 +51,17 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float = SPAN, passes: int = ROBUS
         return np.full(n, np.nan)
     k = int(np.floor(frac * n + 1e-10))
     k = min(max(k, 2), n)
+    x = x - x.mean()
     dist = np.abs(x[None, :] - x[:, None])
     radius = np.partition(dist, k - 1, axis=1)[:, k - 1]
     with np.errstate(divide="ignore", invalid="ignore"):
-        scaled = np.where(radius[:, None] > 0, dist / radius[:, None], np.inf)
-    tricube = np.where(scaled < 1, (1 - np.clip(scaled, 0, 1) ** 3) ** 3, 0.0)
-    robust = np.ones(n)
+        scaled = np.minimum(dist / radius[:, None], 1.0)
+    scaled[~np.isfinite(scaled)] = 1.0
+    tricube = 1.0 - scaled * scaled * scaled
+    tricube = tricube * tricube * tricube
+    xx, xy = x * x, x * y
     fit = y.copy()
+    robust = np.ones(n)
     for step in range(passes + 1):
         if step:
             resid = np.abs(y - fit)
@@ -63,17 +70,16 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float = SPAN, passes: int = ROBUS
                 u = (resid != 0).astype(float)
             else:
                 u = np.minimum(1.0, resid / (6.0 * m))
-            robust = (1 - u**2) ** 2
+            robust = (1 - u * u) ** 2
         w = tricube * robust[None, :]
         sw = w.sum(axis=1)
-        positive = (w > 0).sum(axis=1)
+        positive = np.count_nonzero(w > 0, axis=1)
         with np.errstate(divide="ignore", invalid="ignore"):
-            xm = (w * x[None, :]).sum(axis=1) / sw
-            ym = (w * y[None, :]).sum(axis=1) / sw
-            dx = x[None, :] - xm[:, None]
-            sxx = (w * dx * dx).sum(axis=1)
-            sxy = (w * dx * (y[None, :] - ym[:, None])).sum(axis=1)
-            slope = np.where(sxx > 0, sxy / sxx, 0.0)
+            xm = (w @ x) / sw
+            ym = (w @ y) / sw
+            sxx = (w @ xx) / sw - xm * xm
+            sxy = (w @ xy) / sw - xm * ym
+            slope = np.where(sxx > 1e-12 * np.maximum(1.0, xm * xm), sxy / sxx, 0.0)
             new = ym + slope * (x - xm)
         fit = np.where(positive >= 2, new, y)
     return fit

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunetrail.functions.columns import minutes
 from tunetrail.schema import RAW_COLUMNS
 from tunetrail.sources.archives import ingest_archives
 from tunetrail.sources.members import ingest_members
@@ -46,7 +47,7 @@ def unified_history(audio: DataFrame, archives: DataFrame, members: DataFrame) -
     from_table = audio.select(
         F.lit(SOURCE_TABLE).alias("source"),
         *RAW_COLUMNS,
-        (F.col("ms_played") / F.lit(60000)).alias("mins_played"),
+        minutes("ms_played").alias("mins_played"),
     )
     from_archives = ingest_archives(newest_archives(archives)).select(
         F.lit(SOURCE_ARCHIVES).alias("source"), *cols
