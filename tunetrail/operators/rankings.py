@@ -182,10 +182,13 @@ def song_totals(plays: DataFrame, by: Sequence[str] = (), year: int | None = Non
 
 def song_name_ms(plays: DataFrame, by: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """Per group and song name: exact `_ms` and plays, summed over daily URI rows."""
-    return (
-        daily_song_ms(plays, by, year)
-        .groupBy(*by, ARTIST, TRACK)
-        .agg(F.sum("_ms").alias("_ms"), F.sum("total_num_plays").alias("total_num_plays"))
+    return names_from_daily(daily_song_ms(plays, by, year), by)
+
+
+def names_from_daily(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum a `daily_song_ms` table per group and song name."""
+    return daily.groupBy(*by, ARTIST, TRACK).agg(
+        F.sum("_ms").alias("_ms"), F.sum("total_num_plays").alias("total_num_plays")
     )
 
 

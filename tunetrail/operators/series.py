@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.functions.columns import minutes
-from tunetrail.operators.rankings import daily_song_ms, top_songs_ms
+from tunetrail.operators.rankings import daily_song_ms, names_from_daily, song_order, top_n
 from tunetrail.schema import ARTIST, TRACK, URI
 
 # Largest window the dashboard offers for bursts, in days.
@@ -73,7 +73,7 @@ def top_songs_cumulative(
     With no groups the ranking has exactly `n` rows and is broadcast.
     """
     daily = daily_song_ms(plays, by, year)
-    top = top_songs_ms(plays, by, year, n).select(
+    top = top_n(names_from_daily(daily, by), by, song_order(), n).select(
         *[F.col(c).alias(f"_k_{c}") for c in by],
         F.col(ARTIST).alias("_k_artist"),
         F.col(TRACK).alias("_k_track"),

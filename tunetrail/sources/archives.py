@@ -103,6 +103,10 @@ def archive_members(
     """
     carry = list(carry)
     source = archives.select(*carry, content_col)
+    if carry:
+        # Spread archives over all tasks: a table of archives may sit in a
+        # few files, and unpacking is the costly step.
+        source = source.repartition(*carry)
     carried_fields = [source.schema[c] for c in carry]
     spark_schema = T.StructType([*carried_fields, *MEMBER_FIELDS])
     arrow_schema = to_arrow_schema(spark_schema)
