@@ -141,3 +141,17 @@ def test_unpacked_member_rule(spark):
     df = spark.createDataFrame(rows, "member_path string, account_id long, body string")
     got = ingest_members(df).collect()
     assert [r.ms_played for r in got] == [100001]
+
+
+def test_inventory_matches_python_reader(spark, data_dir):
+    archives = read_export_archives(spark, f"{data_dir}/sf0.01")
+    expected = []
+    for r in archives.select("archive_path", "content").collect():
+        with zipfile.ZipFile(io.BytesIO(bytes(r.content))) as z:
+            for info in z.infolist():
+                selected = info.filename.startswith(f"{FOLDER}/Streaming_History_Audio_") and info.filename.endswith(".json")
+                records = len(json.loads(z.read(info))) if selected else None
+                expected.append((r.archive_path, info.filename, selected, records, info.file_size))
+    got = member_inventory(archives).collect()
+    diff = first_difference(canon_rows(got), canon_rows(expected))
+    assert not diff, diff

@@ -1,7 +1,7 @@
 """Robust locally weighted trend (LOWESS) of daily listening minutes.
 
 Spark has no LOWESS, so each (group, year) series is fitted in a grouped
-pandas function.  A series holds at most 366 daily points, so every group
+Arrow function.  A series holds at most 366 daily points, so every group
 is small however large the platform; Spark shuffles the daily table by
 (group, year) and the fits run in parallel across executors.
 
@@ -19,7 +19,7 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -85,22 +85,22 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float = SPAN, passes: int = ROBUS
     return fit
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-    day = pd.to_datetime(pdf["date"]).to_numpy().astype("datetime64[D]").astype(np.int64)
-    fit = lowess(day, pdf["total_mins_played"].to_numpy(dtype=float))
-    out = pdf.copy()
-    out["trend_mins"] = pd.Series(fit).where(~np.isnan(fit), None)
-    return out
+def _fit_group(table: pa.Table) -> pa.Table:
+    """Add `trend_mins` to one (group, year) series, sorted by date."""
+    table = table.sort_by("date")
+    day = table.column("date").cast(pa.int32()).to_numpy().astype(float)
+    y = table.column("total_mins_played").to_numpy().astype(float)
+    fit = lowess(day, y)
+    return table.append_column("trend_mins", pa.array(fit, type=pa.float64(), mask=np.isnan(fit)))
 
 
 def daily_minutes_trend(plays: DataFrame, by: Sequence[str] = (), year: int | None = None) -> DataFrame:
-    """Daily minutes per group with a LOWESS trend fitted per group and year."""
+    """Daily minutes per group with a LOWESS trend fitted per group and year.
+
+    Each (group, year) series reaches the fit as one Arrow table, without
+    a pandas conversion.
+    """
     cols = [*by, "date", "total_mins_played", "num_plays", "year"]
     daily = daily_plays(plays, by, year).select(*cols)
     schema = T.StructType([*daily.schema.fields, T.StructField("trend_mins", T.DoubleType())])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _fit_group(pdf)[[*cols, "trend_mins"]]
-
-    return daily.groupBy(*by, "year").applyInPandas(fit, schema)
+    return daily.groupBy(*by, "year").applyInArrow(_fit_group, schema)
