@@ -131,3 +131,21 @@ def test_archive_ingest_stream_equals_batch(spark, data_dir):
         spark_rows(got.select(*expected.columns)), spark_rows(expected)
     )
     assert not diff, diff
+
+
+def test_archive_files_landing_as_zip_files(spark):
+    from test_archives import FOLDER, make_zip, record
+    from tunetrail.streaming.sources import archive_files_stream
+    import json
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/landing")
+    waves = [[("a.zip", [record(1), record(1)]), ("b.zip", [record(2)])], [("c.zip", [record(3)])], []]
+    for wave in waves:
+        for name, records in wave:
+            with open(f"{root}/landing/{name}", "wb") as f:
+                f.write(make_zip({f"{FOLDER}/Streaming_History_Audio_2024_0.json": json.dumps(records)}))
+        stream = archive_files_stream(spark, f"{root}/landing", max_files_per_trigger=1)
+        start_archive_ingest(stream, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    got = sorted(r.ms_played for r in spark.read.parquet(f"{root}/table").collect())
+    assert got == [100001, 100001, 100002, 100003]

@@ -1,4 +1,4 @@
-"""LOWESS trend: a loop-by-loop reading of the method as the reference."""
+"""LOWESS trend checked against a plain loop-by-loop implementation of the method."""
 
 import datetime as dt
 

@@ -22,7 +22,7 @@ from tunetrail.operators.cleaning import (
 from tunetrail.functions.columns import wrapped_range
 from tunetrail.plans.sql import CLEAN_PLAYS_SQL
 from tunetrail.plans.workspace import new_run_dir
-from tunetrail.schema import CLEAN_COLUMNS, RAW_COLUMNS, USERNAME
+from tunetrail.schema import RAW_COLUMNS, USERNAME
 from tunetrail.sources.tables import read_audio_history
 
 WRAPPED_YEAR = 2024

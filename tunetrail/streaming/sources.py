@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunetrail.schema import RAW_SCHEMA
 
@@ -42,11 +43,23 @@ def archive_rows_stream(
     return reader.parquet(path)
 
 
-def archive_files_stream(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
-    """ZIP archives landing as files under `path` (the binaryFile source)."""
-    return (
+def archive_files_stream(
+    spark: SparkSession, path: str, glob: str = "*.zip", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """ZIP archives landing as files under `path` (the binaryFile source).
+
+    Columns: `archive_path`, `exported_at` (the file's modification time)
+    and `content`.
+    """
+    reader = (
         spark.readStream.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .load(path)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path).select(
+        F.col("path").alias("archive_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
+        F.col("content"),
     )
