@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tunetrail.schema import RAW_SCHEMA
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def single_file_glob(path: str) -> str:
     """A glob matching exactly the file `path`.
@@ -53,6 +56,7 @@ def archive_files_stream(
     """
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
     )
