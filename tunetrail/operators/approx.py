@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tunetrail.schema import ALBUM, ARTIST, URI, USERNAME
 
-# Relative standard deviation of the HyperLogLog++ sketches.  1% keeps the
+# Relative standard deviation of the HyperLogLog++ sketches.  2% keeps the
 # mean relative error well under 5%; small sets are counted almost exactly.
-DEFAULT_RSD = 0.01
+DEFAULT_RSD = 0.02
 
 
 def approx_unique_counts(plays: DataFrame, by: Sequence[str] = (USERNAME,), rsd: float = DEFAULT_RSD) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetrail.functions.columns import first_seen, minutes, wrapped_range
+from tunetrail.functions.columns import epoch_ntz, minutes, wrapped_range
 from tunetrail.schema import ARTIST, MS, TRACK, URI, USERNAME
 
 
@@ -119,24 +119,34 @@ def artist_reach(plays: DataFrame, listener: str = USERNAME) -> DataFrame:
 # -- song tables -------------------------------------------------------------
 
 
-def daily_song_ms(plays: DataFrame, by: Sequence[str] = (), year: int | None = None) -> DataFrame:
-    """Per group, date and URI: exact `_ms`, plays and first-seen names.
+def _by_name_then_uri(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys` (ending in the URI): exact `_ms`, plays and first-seen names.
 
-    The struct minimum makes this a sort-based aggregate; it still combines
-    partially on the map side.
+    Two steps keep the heavy work in hash aggregates: first per (keys,
+    artist, track) with integer measures and the earliest logged time as a
+    zone-free microsecond count (a null time counting as earliest); then,
+    over that much smaller table, the names with the smallest (time,
+    artist, track).  A struct minimum straight over the plays would need a
+    sort-based aggregate of every play.
     """
+    logged = F.coalesce(
+        F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("raw_ts")),
+        F.lit(_EARLIEST),
+    )
+    per_name = plays.groupBy(*keys, ARTIST, TRACK).agg(
+        F.sum(MS).alias("_ms"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min(logged).alias("_t"),
+    )
     return (
-        in_year(plays, year)
-        .groupBy(*by, "date", URI)
+        per_name.groupBy(*keys)
         .agg(
-            F.sum(MS).alias("_ms"),
-            F.count(F.lit(1)).alias("total_num_plays"),
-            first_seen(ARTIST, TRACK).alias("_first"),
+            F.sum("_ms").alias("_ms"),
+            F.sum("_n").alias("total_num_plays"),
+            F.min(F.struct("_t", ARTIST, TRACK)).alias("_first"),
         )
         .select(
-            *by,
-            "date",
-            URI,
+            *keys,
             "_ms",
             "total_num_plays",
             F.col(f"_first.{ARTIST}").alias(ARTIST),
@@ -145,6 +155,15 @@ def daily_song_ms(plays: DataFrame, by: Sequence[str] = (), year: int | None = N
     )
 
 
+# Stands for a null logged time, which counts as the earliest.
+_EARLIEST = -(2**63)
+
+
+def daily_song_ms(plays: DataFrame, by: Sequence[str] = (), year: int | None = None) -> DataFrame:
+    """Per group, date and URI: exact `_ms`, plays and first-seen names."""
+    return _by_name_then_uri(in_year(plays, year), [*by, "date", URI])
+
+
 def daily_song_plays(plays: DataFrame, by: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """Minutes and plays per group, date and URI, with first-seen names."""
     d = daily_song_ms(plays, by, year)
@@ -161,22 +180,13 @@ def daily_song_plays(plays: DataFrame, by: Sequence[str] = (), year: int | None
 
 def song_totals(plays: DataFrame, by: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """All-time minutes and plays per group and URI, with first-seen names."""
-    return (
-        in_year(plays, year)
-        .groupBy(*by, URI)
-        .agg(
-            F.sum(MS).alias("_ms"),
-            F.count(F.lit(1)).alias("total_num_plays"),
-            first_seen(ARTIST, TRACK).alias("_first"),
-        )
-        .select(
-            *by,
-            URI,
-            minutes("_ms").alias("total_mins_played"),
-            "total_num_plays",
-            F.col(f"_first.{ARTIST}").alias(ARTIST),
-            F.col(f"_first.{TRACK}").alias(TRACK),
-        )
+    return _by_name_then_uri(in_year(plays, year), [*by, URI]).select(
+        *by,
+        URI,
+        minutes("_ms").alias("total_mins_played"),
+        "total_num_plays",
+        ARTIST,
+        TRACK,
     )
 
 
