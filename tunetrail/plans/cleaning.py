@@ -43,9 +43,16 @@ def write_partitioned_by_date(df: DataFrame, path: str) -> None:
     )
 
 
-def read_plays_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table written by `write_partitioned_by_date`, in `schema` order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_plays_table(
+    spark: SparkSession, path: str, schema: T.StructType, year: int | None = None
+) -> DataFrame:
+    """Read a table written by `write_partitioned_by_date`, in `schema` order.
+
+    With `year`, only the wrapped range's date folders are listed and read:
+    the filter on the partition column prunes whole folders.
+    """
+    table = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return table if year is None else table.where(wrapped_range(year))
 
 
 def clean_listening_history(spark: SparkSession, tables_dir: str) -> DataFrame:
