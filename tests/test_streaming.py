@@ -149,3 +149,28 @@ def test_archive_files_landing_as_zip_files(spark):
         start_archive_ingest(stream, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     got = sorted(r.ms_played for r in spark.read.parquet(f"{root}/table").collect())
     assert got == [100001, 100001, 100002, 100003]
+
+
+def test_compacted_changelog_reads_the_same(spark, data_dir, landing_files):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{root}/landing"
+
+    def run():
+        stream = raw_records_stream(spark, landing, max_files_per_trigger=1)
+        agg.start_aggregate_stream(
+            stream, agg.ARTIST_KEYS, agg.play_measures(), f"{root}/log", f"{root}/checkpoint"
+        ).awaitTermination()
+
+    land(landing_files[:3], landing)
+    run()
+    upto = agg.compact_changelog(spark, f"{root}/log", agg.ARTIST_KEYS, f"{root}/snapshots")
+    land(landing_files[3:], landing)
+    run()
+    with_snapshot = agg.current_rows(spark, f"{root}/log", agg.ARTIST_KEYS, f"{root}/snapshots")
+    without = agg.current_rows(spark, f"{root}/log", agg.ARTIST_KEYS)
+    assert upto >= 2
+    assert spark_rows(with_snapshot) == spark_rows(without)
+    plays = clean_plays(read_audio_history(spark, f"{data_dir}/sf0.01"))
+    expected = plays.groupBy("username", "master_metadata_album_artist_name").agg(
+        F.sum("ms_played").alias("_ms"), F.count(F.lit(1)).alias("num_plays"))
+    assert spark_rows(with_snapshot) == spark_rows(expected)

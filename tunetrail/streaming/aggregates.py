@@ -5,7 +5,8 @@ micro-batch emits the keys it changed with their new totals.  A
 `foreachBatch` writer stores those rows under `batch_id=N` of a changelog
 table, overwriting that folder if the batch is replayed after a failure, so
 writes are idempotent.  The current table is the newest row per key
-(`current_rows`), an aggregate that combines map-side.
+(`current_rows`), an aggregate that combines map-side; `compact_changelog`
+writes it as a snapshot so later reads skip the batches it covers.
 
 State is kept for every key without a watermark because late offline
 plays must still count; the state holds one row per result key.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,9 +54,26 @@ def start_aggregate_stream(
     return writer.start()
 
 
-def current_rows(spark: SparkSession, changelog_path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest version of every key in a changelog."""
+def current_rows(
+    spark: SparkSession,
+    changelog_path: str,
+    keys: Sequence[str],
+    snapshot_path: str | None = None,
+) -> DataFrame:
+    """The newest version of every key.
+
+    Without snapshots every changelog batch is read.  With `snapshot_path`
+    holding compacted tables (`compact_changelog`), only the newest snapshot
+    and the batches after it are read: the batch filter prunes the older
+    batch folders.
+    """
     log = spark.read.parquet(changelog_path)
+    upto = _newest_snapshot(spark, snapshot_path)
+    if upto is not None:
+        snap = spark.read.parquet(f"{snapshot_path}/upto={upto}").withColumn(
+            "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType)
+        )
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     return (
         log.groupBy(*keys)
@@ -63,6 +82,32 @@ def current_rows(spark: SparkSession, changelog_path: str, keys: Sequence[str])
     )
 
 
+def _newest_snapshot(spark: SparkSession, snapshot_path: str | None) -> int | None:
+    if not snapshot_path:
+        return None
+    try:
+        snaps = spark.read.parquet(snapshot_path)
+    except AnalysisException:
+        return None
+    return snaps.agg(F.max("upto")).first()[0]
+
+
+def compact_changelog(
+    spark: SparkSession, changelog_path: str, keys: Sequence[str], snapshot_path: str
+) -> int:
+    """Write the current rows as a snapshot covering every batch so far.
+
+    The snapshot goes to `upto=<newest batch>` under `snapshot_path`, a
+    folder of its own, so a failed compaction leaves earlier snapshots and
+    the changelog untouched; readers switch to it once it is complete.
+    Returns the newest batch the snapshot covers.
+    """
+    upto = spark.read.parquet(changelog_path).agg(F.max("batch_id")).first()[0]
+    rows = current_rows(spark, changelog_path, keys, snapshot_path)
+    rows.write.mode("errorifexists").parquet(f"{snapshot_path}/upto={upto}")
+    return int(upto)
+
+
 # Keys and measures of the maintained tables.  Measures are functions so
 # that importing this module needs no running Spark session.
 
