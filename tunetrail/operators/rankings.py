@@ -72,7 +72,8 @@ def daily_artist_plays(plays: DataFrame, by: Sequence[str] = (), year: int | Non
     )
 
 
-def _artist_ms(plays: DataFrame, by: Sequence[str], year: int | None) -> DataFrame:
+def artist_ms(plays: DataFrame, by: Sequence[str], year: int | None) -> DataFrame:
+    """Per group and artist: exact `_ms` and plays."""
     return (
         in_year(plays, year)
         .groupBy(*by, ARTIST)
@@ -82,7 +83,7 @@ def _artist_ms(plays: DataFrame, by: Sequence[str], year: int | None) -> DataFra
 
 def artist_totals(plays: DataFrame, by: Sequence[str] = (), year: int | None = None) -> DataFrame:
     """Minutes and plays of every artist of each group."""
-    return _artist_ms(plays, by, year).select(
+    return artist_ms(plays, by, year).select(
         *by, ARTIST, minutes("_ms").alias("total_mins_played"), "num_plays"
     )
 
@@ -92,7 +93,7 @@ def top_artists(
 ) -> DataFrame:
     """Top `n` artists of each group by exact minutes, ties by name."""
     ranked = top_n(
-        _artist_ms(plays, by, year), by, [F.col("_ms").desc(), F.col(ARTIST).asc()], n
+        artist_ms(plays, by, year), by, [F.col("_ms").desc(), F.col(ARTIST).asc()], n
     )
     return ranked.select(
         *by,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetrail.functions.columns import minutes, wrapped_range
-from tunetrail.operators.rankings import _artist_ms, song_order, song_name_ms, top_n
+from tunetrail.operators.rankings import artist_ms, song_order, song_name_ms, top_n
 from tunetrail.schema import ARTIST, MS, TRACK, URI, USERNAME
 
 
@@ -41,7 +41,7 @@ def wrapped_report(
         F.count_distinct(ARTIST).alias("unique_artists"),
     )
     artists = top_n(
-        _artist_ms(scoped, by, None), by, [F.col("_ms").desc(), F.col(ARTIST).asc()], n_artists
+        artist_ms(scoped, by, None), by, [F.col("_ms").desc(), F.col(ARTIST).asc()], n_artists
     )
     artists = _nested_top(
         artists,
