@@ -2,13 +2,15 @@
 
 A later export of an account contains everything the earlier one did, so
 the cleaned plays table keeps, per account, only the plays of the newest
-export applied so far.  The table is partitioned by account; applying
-archives rewrites exactly the partitions of the accounts that got a newer
-export, with Spark's dynamic partition overwrite, so other accounts are
-never touched and each account's partition is swapped as one unit.  Every
-applied account partition carries one marker row recording the applied
-export (time and path), so an older export arriving later is ignored even
-when the newer one held no qualifying plays.
+export applied so far.  The table is partitioned by account and by export
+version, and is only ever appended to: applying a newer export of an
+account adds a version folder holding its plays and one marker row that
+records the export (time and path).  Readers take, per account, the
+version with the newest marker, so the switch to a new export is one
+committed write: before it commits readers see the old version, after it
+the new one, never a mix.  Other accounts' folders are never written, an
+older export applied later loses to the marker already there, and no data
+is deleted (superseded versions can be vacuumed separately).
 """
 
 from __future__ import annotations
@@ -28,13 +30,19 @@ from tunetrail.sources.unified import newest_archives
 ACCOUNT_COLUMNS = ["archive_path", "account_id", *CLEAN_COLUMNS]
 
 
-def _applied_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
+def _table(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
-        table = spark.read.parquet(table_path)
+        return spark.read.parquet(table_path)
     except AnalysisException:
         return None
-    return table.where(F.col("_marker")).select(
-        "account_id", F.struct(F.col("_exported_at"), F.col("archive_path")).alias("_cur")
+
+
+def _current_versions(table: DataFrame) -> DataFrame:
+    """Per account, the newest applied export as `_cur` (time, path)."""
+    return (
+        table.where(F.col("_marker"))
+        .groupBy("account_id")
+        .agg(F.max(F.struct(F.col("_exported_at"), F.col("archive_path"))).alias("_cur"))
     )
 
 
@@ -42,19 +50,19 @@ def apply_archives(spark: SparkSession, archives: DataFrame, table_path: str) ->
     """Upsert the plays of `archives` into the account-partitioned table.
 
     For each account, the newest incoming archive (greatest export time,
-    then greatest path) replaces the account's plays when it is newer than
+    then greatest path) becomes the account's plays when it is newer than
     the export applied before; otherwise the account is left as it is.
     """
     meta = archives.select("archive_path", "account_id", "exported_at")
     winners = meta.groupBy("account_id").agg(
         F.max(F.struct("exported_at", "archive_path")).alias("_in")
     )
-    current = _applied_versions(spark, table_path)
-    if current is not None:
-        winners = winners.join(current, "account_id", "left").where(
+    table = _table(spark, table_path)
+    if table is not None:
+        winners = winners.join(_current_versions(table), "account_id", "left").where(
             F.col("_cur").isNull() | (F.col("_in") > F.col("_cur"))
         )
-        # The decision must not read the table it is about to overwrite.
+        # Fix the decision before appending to the table it was read from.
         winners = winners.select("account_id", "_in").checkpoint()
     chosen = archives.join(
         winners.select(F.col("_in.archive_path").alias("archive_path")), "archive_path", "left_semi"
@@ -73,17 +81,22 @@ def apply_archives(spark: SparkSession, archives: DataFrame, table_path: str) ->
     )
     (
         plays.unionByName(markers, allowMissingColumns=True)
-        .repartition("account_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("account_id")
+        .withColumn("_version", F.sha2(F.col("archive_path"), 256))
+        .repartition("account_id", "_version")
+        .write.mode("append")
+        .partitionBy("account_id", "_version")
         .parquet(table_path)
     )
 
 
 def read_account_plays(spark: SparkSession, table_path: str) -> DataFrame:
-    """The cleaned plays of an account-partitioned table, markers removed."""
-    return spark.read.parquet(table_path).where(~F.col("_marker")).select(*ACCOUNT_COLUMNS)
+    """Each account's plays of its newest applied export, markers removed."""
+    table = spark.read.parquet(table_path)
+    current = _current_versions(table).select(
+        "account_id", F.col("_cur.archive_path").alias("archive_path")
+    )
+    rows = table.where(~F.col("_marker"))
+    return rows.join(current, ["account_id", "archive_path"], "left_semi").select(*ACCOUNT_COLUMNS)
 
 
 def refresh_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
