@@ -3,8 +3,8 @@
 Each job runs a stateful streaming aggregation in update mode: every
 micro-batch emits the keys it changed with their new totals.  A
 `foreachBatch` writer stores those rows under `batch_id=N` of a changelog
-table, overwriting that folder if the batch is replayed after a failure, so
-writes are idempotent.  The current table is the newest row per key
+table, one folder per attempt, so a batch replayed after a failure is
+harmless and nothing is overwritten.  The current table is the newest row per key
 (`current_rows`), an aggregate that combines map-side; `compact_changelog`
 writes it as a snapshot so later reads skip the batches it covers.
 
@@ -14,6 +14,7 @@ plays must still count; the state holds one row per result key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -27,10 +28,17 @@ from tunetrail.schema import ALBUM, ARTIST, MS, TRACK, URI, USERNAME
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch's changed rows to `batch_id=N`."""
+    """foreachBatch function writing each batch's changed rows.
+
+    Each attempt at a batch writes its own folder `batch_id=N/attempt=<id>`.
+    A failed attempt never commits its files, and a replayed batch yields
+    the same rows (same input offsets, same restored state), so readers may
+    take any committed attempt; nothing is ever overwritten.
+    """
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        changes.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
 
     return write
 
@@ -73,8 +81,8 @@ def current_rows(
         snap = spark.read.parquet(f"{snapshot_path}/upto={upto}").withColumn(
             "batch_id", F.lit(upto).cast(log.schema["batch_id"].dataType)
         )
-        log = snap.unionByName(log.where(F.col("batch_id") > upto))
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+        log = snap.unionByName(log.where(F.col("batch_id") > upto).drop("attempt"))
+    values = [c for c in log.columns if c not in (*keys, "batch_id", "attempt")]
     return (
         log.groupBy(*keys)
         .agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
