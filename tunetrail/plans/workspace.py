@@ -15,7 +15,11 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session."""
-    base = spark.sparkContext.getCheckpointDir()
+    try:
+        base = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) expose only the conf.
+        base = None
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
