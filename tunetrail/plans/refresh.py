@@ -15,6 +15,8 @@ is deleted (superseded versions can be vacuumed separately).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,22 +144,30 @@ def dashboard_tables(plays: DataFrame, by=(USERNAME,)) -> dict[str, DataFrame]:
 def dashboard_tables_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly job: clean once, then write every per-listener dashboard table.
 
-    The cleaned plays are written first and read back, so the seven table
-    jobs share one materialised input instead of re-cleaning the raw table
-    each time.  Returns one row per written table with its path and rows.
+    The cleaned plays are written first and read back, so the table jobs
+    share one materialised input instead of re-cleaning the raw table each
+    time.  The table jobs are independent and are submitted together from a
+    thread pool, so small ones do not wait behind large ones.  Returns one
+    row per written table with its path and rows.
     """
     run = new_run_dir(spark, "dashboard_tables_refresh")
     clean_plays(read_audio_history(spark, tables_dir)).write.parquet(f"{run}/plays")
     plays = spark.read.parquet(f"{run}/plays")
-    written = []
-    for name, table in dashboard_tables(plays).items():
+    tables = dashboard_tables(plays)
+
+    def write(name: str) -> str:
         path = f"{run}/{name}"
-        table.write.parquet(path)
-        written.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
-            )
+        tables[name].write.parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        paths = dict(zip(tables, pool.map(write, tables)))
+    written = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), F.lit(path).alias("path"), "rows"
         )
+        for name, path in paths.items()
+    ]
     out = written[0]
     for more in written[1:]:
         out = out.unionByName(more)
