@@ -6,7 +6,7 @@ from rows import raw_frame, raw_row, ts
 from tunetrail.operators import metrics, rankings, series
 from tunetrail.operators.cleaning import clean_plays
 
-# (ts, URI, artist, album, track, minutes)
+# Made-up plays: (ts, URI, artist, album, track, minutes)
 PLAYS = [
     ("2023-12-31 23:59:59", "u1", "A", "X", "T1", 2),
     ("2024-01-01 00:00:00", "u1", "A", "X", "T1", 3),

@@ -96,6 +96,7 @@ def test_archive_without_audio_members_gives_no_rows(spark):
     assert ingest_archives(archives_frame(spark, [blob])).count() == 0
 
 
+# Deliberately corrupted member texts, made up for the test.
 @pytest.mark.parametrize("body", ['[{"ts": "2024-01-01T00:00:00Z", "ms_played": 5', '{"ms_played": 5}', 'nonsense'])
 def test_malformed_member_fails_the_job(spark, body):
     blob = make_zip({f"{FOLDER}/Streaming_History_Audio_2024_0.json": body})

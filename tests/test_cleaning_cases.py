@@ -70,6 +70,7 @@ REASONS = {
 
 
 def build(spark):
+    # Made-up records, one per case.
     rows = []
     for case, ms, reason_end, offline, device, _, nulled in CASES:
         fields = dict(

@@ -32,6 +32,7 @@ def test_newest_export_wins_in_any_order(spark, data_dir):
 
 
 def test_empty_newer_export_is_not_undone_by_an_older_one(spark):
+    # Made-up exports of two accounts.
     old = make_zip({f"{FOLDER}/Streaming_History_Audio_2020_0.json":
                     '[{"ts": "2020-01-01T00:00:00Z", "ms_played": 90000, "spotify_track_uri": "t",'
                     ' "master_metadata_album_artist_name": "A", "master_metadata_album_album_name": "B",'

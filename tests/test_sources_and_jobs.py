@@ -15,6 +15,7 @@ import json
 
 
 def archive(i):
+    # A made-up export holding one record.
     return make_zip({f"{FOLDER}/Streaming_History_Audio_2020_0.json": json.dumps([record(i)])})
 
 

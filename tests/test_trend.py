@@ -69,6 +69,7 @@ def test_short_series():
 
 
 def test_grouped_trend_fits_each_listener_year(spark):
+    # Made-up daily listening of two listeners.
     rows = []
     rng = np.random.default_rng(7)
     for user in ("a", "b"):
