@@ -120,27 +120,29 @@ def artist_reach(plays: DataFrame, listener: str = USERNAME) -> DataFrame:
 # -- song tables -------------------------------------------------------------
 
 
-def _by_name_then_uri(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per `keys` (ending in the URI): exact `_ms`, plays and first-seen names.
+def name_facts(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per (`keys`, artist, track): exact `_ms`, plays `_n` and earliest `_t`.
 
-    Two steps keep the heavy work in hash aggregates: first per (keys,
-    artist, track) with integer measures and the earliest logged time as a
-    zone-free microsecond count (a null time counting as earliest); then,
-    over that much smaller table, the names with the smallest (time,
-    artist, track).  A struct minimum straight over the plays would need a
-    sort-based aggregate of every play.
+    `_t` is the earliest logged time as a zone-free microsecond count, a
+    null time counting as earliest.  All measures are fixed-width, so this
+    is a hash aggregate that combines map-side.
     """
     logged = F.coalesce(
         F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("raw_ts")),
         F.lit(_EARLIEST),
     )
-    per_name = plays.groupBy(*keys, ARTIST, TRACK).agg(
+    return plays.groupBy(*keys, ARTIST, TRACK).agg(
         F.sum(MS).alias("_ms"),
         F.count(F.lit(1)).alias("_n"),
         F.min(logged).alias("_t"),
     )
+
+
+def first_seen_rows(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`: exact `_ms`, plays and the names with the smallest
+    (time, artist, track), from `name_facts` rows at a finer grain."""
     return (
-        per_name.groupBy(*keys)
+        facts.groupBy(*keys)
         .agg(
             F.sum("_ms").alias("_ms"),
             F.sum("_n").alias("total_num_plays"),
@@ -156,6 +158,17 @@ def _by_name_then_uri(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _by_name_then_uri(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys` (ending in the URI): exact `_ms`, plays and first-seen names.
+
+    Two steps keep the heavy work in hash aggregates: `name_facts` over the
+    plays, then the struct minimum over that much smaller table.  A struct
+    minimum straight over the plays would need a sort-based aggregate of
+    every play.
+    """
+    return first_seen_rows(name_facts(plays, keys), keys)
+
+
 # Stands for a null logged time, which counts as the earliest.
 _EARLIEST = -(2**63)
 

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetrail.functions.columns import minutes, wrapped_range
-from tunetrail.operators.rankings import artist_ms, song_order, song_name_ms, top_n
-from tunetrail.schema import ARTIST, MS, TRACK, URI, USERNAME
+from tunetrail.operators.rankings import (
+    first_seen_rows,
+    name_facts,
+    names_from_daily,
+    song_order,
+    top_n,
+)
+from tunetrail.schema import ARTIST, TRACK, URI, USERNAME
 
 
 def _nested_top(ranked: DataFrame, by: Sequence[str], fields: list, name: str) -> DataFrame:
@@ -32,24 +38,29 @@ def wrapped_report(
     the map side (row_number <= n), so the arrays gathered per listener hold
     at most n entries.
     """
-    scoped = plays.where(wrapped_range(year))
-    head = scoped.groupBy(*by).agg(
-        minutes(F.sum(MS)).alias("total_minutes"),
-        F.count(F.lit(1)).alias("total_plays"),
+    # The headline, the artist ranking and the song ranking all start from
+    # the same map-side pre-aggregation per (listener, date, URI, artist,
+    # track), so each shuffles combined facts rather than single plays.
+    facts = name_facts(plays.where(wrapped_range(year)), [*by, "date", URI])
+    head = facts.groupBy(*by).agg(
+        minutes(F.sum("_ms")).alias("total_minutes"),
+        F.sum("_n").alias("total_plays"),
         F.count_distinct("date").alias("active_days"),
         F.count_distinct(URI).alias("unique_songs"),
         F.count_distinct(ARTIST).alias("unique_artists"),
     )
-    artists = top_n(
-        artist_ms(scoped, by, None), by, [F.col("_ms").desc(), F.col(ARTIST).asc()], n_artists
+    per_artist = facts.groupBy(*by, ARTIST).agg(
+        F.sum("_ms").alias("_ms"), F.sum("_n").alias("num_plays")
     )
+    artists = top_n(per_artist, by, [F.col("_ms").desc(), F.col(ARTIST).asc()], n_artists)
     artists = _nested_top(
         artists,
         by,
         [F.col(ARTIST), minutes("_ms").alias("total_mins_played"), F.col("num_plays")],
         "top_artists",
     )
-    songs = top_n(song_name_ms(scoped, by, None), by, song_order(), n_songs)
+    daily = first_seen_rows(facts, [*by, "date", URI])
+    songs = top_n(names_from_daily(daily, by), by, song_order(), n_songs)
     songs = _nested_top(
         songs,
         by,
