@@ -32,12 +32,18 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _maintain(spark: SparkSession, tables_dir: str, job: str, keys, measures) -> DataFrame:
+    """Run the aggregate stream over what has landed, then compact its changelog.
+
+    The snapshot is the maintained table as of the last batch; later runs
+    on the same folders read it plus the batches after it.
+    """
     run = new_run_dir(spark, job)
     query = agg.start_aggregate_stream(
         _raw(spark, tables_dir), keys, measures, f"{run}/changelog", f"{run}/checkpoint"
     )
     query.awaitTermination()
-    return agg.current_rows(spark, f"{run}/changelog", keys)
+    agg.compact_changelog(spark, f"{run}/changelog", keys, f"{run}/snapshots")
+    return agg.current_rows(spark, f"{run}/changelog", keys, f"{run}/snapshots")
 
 
 def stream_clean_listening_history(spark: SparkSession, tables_dir: str) -> DataFrame:
