@@ -156,3 +156,20 @@ def test_inventory_matches_python_reader(spark, data_dir):
     got = member_inventory(archives).collect()
     diff = first_difference(canon_rows(got), canon_rows(expected))
     assert not diff, diff
+
+
+def test_archive_files_read_from_a_folder(spark):
+    import os
+    import tempfile
+
+    from tunetrail.sources.archives import read_archive_files
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/acct=1")
+    with open(f"{folder}/acct=1/export.zip", "wb") as f:
+        f.write(sample_archive())
+    with open(f"{folder}/notes.txt", "w") as f:
+        f.write("not an archive")
+    rows = ingest_archives(read_archive_files(spark, folder)).collect()
+    assert len(rows) == 4
+    assert {r.archive_path.rsplit("/", 1)[-1] for r in rows} == {"export.zip"}
