@@ -73,7 +73,11 @@ def top_songs_cumulative(
     With no groups the ranking has exactly `n` rows and is broadcast.
     """
     daily = daily_song_ms(plays, by, year)
-    top = top_n(names_from_daily(daily, by), by, song_order(), n).select(
+    # `_ms` as a last sort key never changes the order (names are unique
+    # per group) but keeps the ranking's pre-aggregation identical to the
+    # daily rows', so Spark reads and shuffles the plays once for both.
+    order = [*song_order(), F.col("_ms").asc()]
+    top = top_n(names_from_daily(daily, by), by, order, n).select(
         *[F.col(c).alias(f"_k_{c}") for c in by],
         F.col(ARTIST).alias("_k_artist"),
         F.col(TRACK).alias("_k_track"),

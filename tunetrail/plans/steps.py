@@ -221,12 +221,18 @@ UNIQUE_ALBUMS_SQL = _metric_sql("unique_albums")
 def top_song_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily URI rows of the top songs by name (a semi-join on the ranking).
 
-    The ranking holds exactly `TOP_SONGS` rows, so it is broadcast.
+    The ranking holds exactly `TOP_SONGS` rows, so it is broadcast.  Both
+    sides come from one daily table; `_ms` as a last sort key never changes
+    the order but keeps the two sides' aggregates identical, so the plays
+    are read once.
     """
-    p = plays(spark, tables_dir)
-    daily = rankings.daily_song_plays(p)
-    top = rankings.top_songs(p, n=TOP_SONGS).select(ARTIST, TRACK)
-    return daily.join(F.broadcast(top), [ARTIST, TRACK], "left_semi").select(*daily.columns)
+    daily = rankings.daily_song_ms(plays(spark, tables_dir))
+    order = [*rankings.song_order(), F.col("_ms").asc()]
+    top = rankings.top_n(rankings.names_from_daily(daily), (), order, TOP_SONGS).select(ARTIST, TRACK)
+    chosen = daily.join(F.broadcast(top), [ARTIST, TRACK], "left_semi")
+    return chosen.select(
+        "date", URI, minutes("_ms").alias("total_mins_played"), "total_num_plays", ARTIST, TRACK
+    )
 
 
 TOP_SONG_DAYS_SQL = (
