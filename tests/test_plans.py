@@ -54,3 +54,13 @@ def test_wrapped_year_read_prunes_date_folders(spark, tables):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert df.count() == plays.where("date BETWEEN DATE '2024-01-01' AND DATE '2024-10-31'").count()
+
+
+def test_top_song_curves_read_the_plays_once(spark, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(listener.listener_top_songs_cumulative(spark, tables))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
