@@ -146,8 +146,10 @@ def test_chronological_positions_share_ties_and_put_null_first(spark):
              "2024-01-02 00:00:00", None, "2023-12-31 23:00:00"]
     rows = [raw_row(ts=None if t is None else ts(t), username="u", ms_played=i) for i, t in enumerate(times)]
     rows.append(raw_row(ts=ts("2024-01-01 10:00:00"), username=None, ms_played=99))
-    got = {r.ms_played: r.position for r in chronological_positions(raw_frame(spark, rows)).collect()}
-    assert got == {0: 1, 5: 1, 6: 3, 3: 4, 1: 5, 2: 5, 4: 7, 99: 1}
+    expected = {0: 1, 5: 1, 6: 3, 3: 4, 1: 5, 2: 5, 4: 7, 99: 1}
+    for width in (1, 3_600_000_000, 86_400_000_000 * 400):
+        got = chronological_positions(raw_frame(spark, rows), bucket_micros=width).collect()
+        assert {r.ms_played: r.position for r in got} == expected, width
 
 
 def test_year_must_be_int(spark):

@@ -188,17 +188,22 @@ def duplicate_records(raw: DataFrame, columns: Sequence[str] = tuple(RAW_COLUMNS
 _BUCKET_MICROS = 3_600_000_000
 
 
-def chronological_positions(raw: DataFrame, by: Sequence[str] = (USERNAME,)) -> DataFrame:
+def chronological_positions(
+    raw: DataFrame, by: Sequence[str] = (USERNAME,), bucket_micros: int = _BUCKET_MICROS
+) -> DataFrame:
     """Number each group's records in logged-time order.
 
     position = 1 + number of the group's records with a strictly earlier
     `ts` (null first); equal times share a position.  Computed as a prefix
-    sum over hour buckets (small per-listener table) plus a rank inside
-    each bucket, so no window ever holds a whole listener's history.
+    sum over time buckets (`bucket_micros` wide, an hour by default; a small
+    per-listener table) plus a rank inside each bucket, so no window ever
+    holds a whole listener's history.
     """
+    if isinstance(bucket_micros, bool) or not isinstance(bucket_micros, int) or bucket_micros < 1:
+        raise ValueError(f"bucket_micros must be a positive int, got {bucket_micros!r}")
     micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("ts"))
     with_bucket = raw.withColumn(
-        "_bucket", F.floor(micros / F.lit(_BUCKET_MICROS)).cast("bigint")
+        "_bucket", F.floor(micros / F.lit(bucket_micros)).cast("bigint")
     )
     counts = with_bucket.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w_prefix = (
