@@ -64,3 +64,15 @@ def test_bursts_never_fall_as_the_window_grows(plays):
     assert set(small) <= set(large)
     for key, (m, p) in small.items():
         assert large[key][0] >= m and large[key][1] >= p
+
+
+def test_sweep_is_monotone_in_the_window(plays):
+    rows = series.hyperfixation_sweep(plays, BY).collect()
+    peaks = {}
+    for r in rows:
+        song = (r.username, r.master_metadata_album_artist_name, r.master_metadata_track_name)
+        peaks[(song, r.n_days)] = (r.max_cumsum_total_mins_played, r.max_cumsum_num_plays)
+    for (song, n), (m, p) in peaks.items():
+        if n < 31:
+            later = peaks[(song, n + 1)]
+            assert later[0] >= m and later[1] >= p
