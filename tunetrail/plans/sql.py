@@ -94,10 +94,12 @@ daily AS (
 
 
 def _keys(keys: tuple[str, ...]) -> str:
+    """Key columns as a SELECT prefix: each followed by a comma."""
     return "".join(f"{k}, " for k in keys)
 
 
 def _partition(keys: tuple[str, ...], more: tuple[str, ...] = ()) -> str:
+    """A PARTITION BY clause over the keys (empty without keys)."""
     cols = (*keys, *more)
     return f"PARTITION BY {', '.join(cols)}" if cols else ""
 
@@ -151,6 +153,7 @@ FROM agg
 
 
 def available_years_sql(keys: tuple[str, ...]) -> str:
+    """Years holding plays per `keys`, with first and last year."""
     k = _keys(keys)
     p = _partition(keys)
     return (
@@ -163,6 +166,7 @@ SELECT {k}year, MIN(year) OVER ({p}) AS first_year, MAX(year) OVER ({p}) AS last
 
 
 def daily_plays_sql(keys: tuple[str, ...]) -> str:
+    """Minutes and plays per `keys` and date, with the year as text."""
     k = _keys(keys)
     return (
         CLEAN_PLAYS_SQL
@@ -175,6 +179,7 @@ FROM clean GROUP BY ALL
 
 
 def daily_artist_plays_sql(keys: tuple[str, ...]) -> str:
+    """Minutes and plays per `keys`, date and artist."""
     k = _keys(keys)
     return (
         CLEAN_PLAYS_SQL
@@ -187,6 +192,7 @@ FROM clean GROUP BY ALL
 
 
 def artist_totals_sql(keys: tuple[str, ...]) -> str:
+    """Minutes and plays per `keys` and artist."""
     k = _keys(keys)
     return (
         CLEAN_PLAYS_SQL
@@ -199,6 +205,7 @@ FROM clean GROUP BY ALL
 
 
 def top_artists_sql(keys: tuple[str, ...], n: int, year: int | None = None) -> str:
+    """Top `n` artists per `keys` by exact milliseconds, ties by name."""
     k = _keys(keys)
     p = _partition(keys)
     return (
@@ -221,11 +228,13 @@ FROM r WHERE rk <= {n}
 
 
 def _daily(keys: tuple[str, ...], year: int | None) -> str:
+    """The clean CTEs plus `daily`: per-day URI rows with first-seen names."""
     base = CLEAN_PLAYS_SQL + _scope(year)
     return base + DAILY_SONG_SQL.replace("FROM clean", "FROM scoped").format(keys=_keys(keys))
 
 
 def daily_song_plays_sql(keys: tuple[str, ...]) -> str:
+    """Per-day URI rows with first-seen names, in minutes."""
     k = _keys(keys)
     return (
         _daily(keys, None)
@@ -238,6 +247,7 @@ FROM daily
 
 
 def song_totals_sql(keys: tuple[str, ...]) -> str:
+    """Per-URI totals with the names of the earliest logged play."""
     k = _keys(keys)
     order = (
         "(raw_ts IS NOT NULL, COALESCE(raw_ts, TIMESTAMP '0001-01-01'),"
@@ -256,6 +266,7 @@ FROM clean GROUP BY ALL
 
 
 def _names(keys: tuple[str, ...], year: int | None) -> str:
+    """`daily` plus `names`: per-name sums over the daily URI rows."""
     k = _keys(keys)
     return (
         _daily(keys, year)
@@ -270,6 +281,7 @@ names AS (
 
 
 def song_totals_by_name_sql(keys: tuple[str, ...]) -> str:
+    """Per-name totals merging URIs, from the daily URI rows."""
     k = _keys(keys)
     return (
         _names(keys, None)
@@ -282,6 +294,7 @@ FROM names
 
 
 def _top_names(keys: tuple[str, ...], n: int, year: int | None) -> str:
+    """`names` plus `top`: the first `n` names per `keys` by plays."""
     p = _partition(keys)
     return (
         _names(keys, year)
@@ -298,6 +311,7 @@ top AS (
 
 
 def top_songs_sql(keys: tuple[str, ...], n: int) -> str:
+    """Top `n` song names per `keys` by plays, ties by artist and track."""
     k = _keys(keys)
     return (
         _top_names(keys, n, None)
@@ -316,6 +330,7 @@ _DAILY_OUT = (
 
 
 def running_song_totals_sql(keys: tuple[str, ...]) -> str:
+    """Running totals of every song name in (date, URI) order."""
     k = _keys(keys)
     p = _partition(keys, ("master_metadata_album_artist_name", "master_metadata_track_name"))
     w = f"OVER ({p} ORDER BY date, spotify_track_uri ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
@@ -331,6 +346,7 @@ FROM daily
 
 
 def top_songs_cumulative_sql(keys: tuple[str, ...], n: int, year: int | None = None) -> str:
+    """Running totals of the top `n` song names, with their rank."""
     k = _keys(keys)
     dk = "".join(f"d.{c}, " for c in keys)
     join = " AND ".join(
@@ -361,6 +377,7 @@ FROM chosen
 
 
 def _rolling(keys: tuple[str, ...], n_days: int, year: int | None) -> str:
+    """`daily` plus `rolled`: trailing `n_days` calendar-day sums per name."""
     p = _partition(keys, ("master_metadata_album_artist_name", "master_metadata_track_name"))
     w = (
         f"OVER ({p} ORDER BY date_diff('day', DATE '1970-01-01', date)"
@@ -378,6 +395,7 @@ rolled AS (
 
 
 def rolling_song_totals_sql(keys: tuple[str, ...], n_days: int) -> str:
+    """Trailing `n_days` sums of every song name on each day played."""
     k = _keys(keys)
     return (
         _rolling(keys, n_days, None)
@@ -390,6 +408,7 @@ FROM rolled
 
 
 def hyperfixation_sql(keys: tuple[str, ...], n_days: int, year: int | None = None) -> str:
+    """Peak `n_days` window minutes and plays per name, bursts of > 2 plays."""
     k = _keys(keys)
     return (
         _rolling(keys, n_days, year)
@@ -440,6 +459,7 @@ HAVING MAX(cum_plays) > 2 AND MAX(cum_ms) > 0
 
 
 def wrapped_report_sql(keys: tuple[str, ...], year: int, n: int) -> str:
+    """Year-in-review row per `keys`: totals, top artists and top songs."""
     k = _keys(keys)
     p = _partition(keys)
     on = " AND ".join(f"h.{c} IS NOT DISTINCT FROM {{t}}.{c}" for c in keys)
