@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import first_difference, spark_rows
@@ -82,3 +84,28 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     a = spark_rows(metrics.listening_summary(plays, ("username",)))
     b = spark_rows(metrics.listening_summary(plays.repartition(13, F.rand(3)), ("username",)))
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.1"])
+def test_unified_history_table_and_member_parts_match_sql(spark, data_dir, name):
+    from compare import duck_rows
+    from conftest import duck_for
+    from tunetrail.plans.ingest import INGEST_UNPACKED_MEMBERS_SQL, RAW_OUT
+
+    tables = f"{data_dir}/{name}"
+    con = duck_for(tables)
+    cols = ", ".join(RAW_OUT)
+    members = INGEST_UNPACKED_MEMBERS_SQL.replace(
+        "FROM history_members WHERE",
+        "FROM history_members h WHERE h.exported_at = (SELECT max(exported_at) FROM history_members m"
+        " WHERE m.account_id = h.account_id) AND",
+    )
+    sql = (
+        f"SELECT 'audio_history' AS source, {cols} FROM "
+        f"(SELECT *, ms_played / 60000 AS mins_played FROM audio_history) "
+        f"UNION ALL SELECT 'history_members' AS source, {cols} FROM ({members})"
+    )
+    unified = unified_history(
+        read_audio_history(spark, tables), read_export_archives(spark, tables), read_history_members(spark, tables)
+    ).where(F.col("source") != "export_archives")
+    assert spark_rows(unified) == duck_rows(con, sql)
