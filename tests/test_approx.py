@@ -48,3 +48,12 @@ def test_heavy_hitters(spark, data_dir):
     assert all(got[u] == counts[u] for u in got)
     assert all(u in got for u, c in counts.items() if c > kth)
     assert all(c >= kth for c in got.values())
+
+
+def test_heavy_hitters_report_every_tie_at_the_cut(spark):
+    # Made-up plays: URIs a..e with counts 5, 3, 3, 3, 1.
+    counts = {"a": 5, "b": 3, "c": 3, "d": 3, "e": 1}
+    rows = [(u,) for u, n in counts.items() for _ in range(n)]
+    plays = spark.createDataFrame(rows, "spotify_track_uri string")
+    got = {r.spotify_track_uri: r.est_plays for r in approx.heavy_hitter_songs(plays, 2).collect()}
+    assert got == {"a": 5, "b": 3, "c": 3, "d": 3}
