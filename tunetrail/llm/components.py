@@ -1,0 +1,49 @@
+"""Connected components of a graph whose node ids are well-mixed hashes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of `edges` (a, b: long) by component.
+
+    Returns one row (node, label) for each node that has an edge to another
+    node; label is a node of the component.  Loops, repeated edges and nulls
+    are ignored.
+
+    Each round points every node at the smallest of itself and its
+    neighbours and shrinks the graph to the nodes pointed at.  As ids are
+    hashes, a round removes a constant share of the nodes on average, so the
+    number of rounds grows with the logarithm of the longest path.  Rounds are
+    cut by `checkpoint()`, so a lost executor costs one round at most.
+    """
+    edges = edges.where("a != b").select("a", "b").distinct().checkpoint()
+    labels = None
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        parents = (
+            both.groupBy(F.col("a").alias("node"))
+            .agg(F.min("b").alias("low"))
+            .select("node", F.least("node", "low").alias("parent"))
+            .checkpoint()
+        )
+        if labels is None:
+            labels = parents.select("node", F.col("parent").alias("label"))
+        else:
+            moved = parents.select(F.col("node").alias("label"), "parent")
+            labels = labels.join(moved, "label", "left").select(
+                "node", F.coalesce("parent", "label").alias("label")
+            )
+        labels = labels.checkpoint()
+        a = parents.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
+        b = parents.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
+        edges = (
+            edges.join(a, "a").join(b, "b").where("pa != pb")
+            .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
+            .distinct().checkpoint()
+        )
+    if labels is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return labels
