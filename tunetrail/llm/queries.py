@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.llm import bpe
+from tunetrail.llm import bpe, language, toxicity
 from tunetrail.llm.jaccard_join import similar_groups
 from tunetrail.llm.line_dedup import remove_repeated_lines
 from tunetrail.llm.topk import top_matches
@@ -28,6 +28,19 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model of three quarters of those whose language is known."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~_held_out(4, 2)))
+    labelled = language.label_languages(docs, model)
+    return labelled.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is in the part that models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word shingles."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -47,6 +60,25 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_matches(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def train_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """A model of four fifths of the labelled documents."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
+    return toxicity.train(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, train_toxicity(spark, tables_dir))
+    return scored.select(
+        "doc_id",
+        _held_out(5, 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, without runs of three or more lines that an earlier one holds."""
     return remove_repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
