@@ -174,16 +174,17 @@ def _score_words(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iter
 def _fit(toxic: list[str], clean: list[str], marks: list[str], cost: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights by subsequence and the bias of the machine that tells the words apart."""
     letters, starts = _letters_of([*toxic, *clean, *marks])
-    table, features, kernel = np.zeros(1 << _SLOT_BITS), [], []
-    for mark in marks:
-        own = [(slot, np.full(len(slot), weight)) for _, slot, weight in _subsequences(*_letters_of([mark]))]
-        slots, values = (np.concatenate(x) for x in zip(*own, strict=True))
-        values /= np.sqrt(max((values**2).sum(), 1))
-        features.append((slots, values))
-        np.add.at(table, slots, values)
-        kernel.append(_word_scores(letters, starts, table))
-        table[slots] = 0
-    kernel = np.array(kernel).T
+    found = [(np.searchsorted(starts, i, "right") - 1, slot, np.full(len(i), weight)) for i, slot, weight in _subsequences(letters, starts)]
+    word, slots, values = (np.concatenate(x) for x in zip(*found, strict=True))
+    values = values / np.sqrt(np.maximum(np.bincount(word, values**2, len(starts)), 1))[word]
+    by_word, by_slot = np.argsort(word, kind="stable"), np.argsort(slots, kind="stable")
+    bounds = np.searchsorted(word[by_word], np.arange(len(starts) - len(marks), len(starts) + 1))
+    features = [(slots[own], values[own]) for own in (by_word[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))]
+    sorted_slots, kernel = slots[by_slot], np.zeros((len(starts), len(marks)))
+    for column, (own, shares) in zip(kernel.T, features, strict=True):
+        first, last = (np.searchsorted(sorted_slots, own, side) for side in ("left", "right"))
+        for a, b, share in zip(first, last, shares, strict=True):
+            np.add.at(column, word[by_slot[a:b]], share * values[by_slot[a:b]])
     kernel, among = kernel[: -len(marks)], kernel[-len(marks) :]
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
@@ -199,8 +200,9 @@ def _fit(toxic: list[str], clean: list[str], marks: list[str], cost: float = 10.
         if (now == active).all():
             break
         active = now
-    for share, (slots, values) in zip(root @ w[:-1], features, strict=True):
-        np.add.at(table, slots, share * values)
+    table = np.zeros(1 << _SLOT_BITS)
+    for share, (own, shares) in zip(root @ w[:-1], features, strict=True):
+        np.add.at(table, own, share * shares)
     return table, float(w[-1])
 
 
