@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetrail.llm import bpe, language, toxicity
+from tunetrail.llm.decontaminate import find_benchmark
 from tunetrail.llm.jaccard_join import similar_groups
 from tunetrail.llm.line_dedup import remove_repeated_lines
 from tunetrail.llm.topk import top_matches
@@ -60,6 +61,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_matches(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is made of benchmark passages; from a twentieth on it is contaminated."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    found = find_benchmark(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        contaminated().alias("contaminated"),
+    )
+
+
+def contaminated() -> Column:
+    """Whether benchmark passages make up a twentieth of a document's words or more."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
 def train_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.Model:
     """A model of four fifths of the labelled documents."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
