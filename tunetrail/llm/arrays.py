@@ -61,28 +61,36 @@ def _powers(base: np.uint64, n: int, kept: dict = {}) -> np.ndarray:
     return kept[base][:n]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word of each text, and where each text's words start.
+def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of texts laid end to end starts and stops.
 
-    Words are what lies between white space (space and U+0009 to U+000D);
-    A-Z count as a-z.  A null text has no words.
+    Words are what lies between white space (space and U+0009 to U+000D).
     """
-    data, offsets = text_bytes(column)
-    if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
-    first = ~space
-    first[1:] &= space[:-1]
+    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    first = inside[1:-1] & ~inside[:-2]
+    last = inside[1:-1] & ~inside[2:]
     heads = offsets[:-1][offsets[:-1] < len(data)]
-    first[heads] = ~space[heads]
-    starts = np.flatnonzero(first)
+    first[heads] = inside[1:-1][heads]
+    tails = heads[heads > 0] - 1
+    last[tails] = inside[1:-1][tails]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, with A-Z as a-z."""
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.uint64)
     value = _BYTE[_LOWER[data]]
-    value[space] = 0
+    value[_SPACE[data]] = 0
     value *= _powers(_BASE, len(data))
-    words = np.add.reduceat(value, starts) * _powers(_INVERSE, len(data))[starts]
-    return mixed(words), np.searchsorted(starts, offsets)
+    return mixed(np.add.reduceat(value, starts) * _powers(_INVERSE, len(data))[starts])
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all texts, and where each text's words start; null texts have none."""
+    data, offsets = text_bytes(column)
+    starts, _ = word_places(data, offsets)
+    return hash_words(data, starts), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from tunetrail.llm import bpe, language, toxicity
 from tunetrail.llm.decontaminate import find_benchmark
 from tunetrail.llm.jaccard_join import similar_groups
 from tunetrail.llm.line_dedup import remove_repeated_lines
+from tunetrail.llm.passage_dedup import remove_repeated_passages
 from tunetrail.llm.topk import top_matches
 from tunetrail.llm.url_filter import Rule, judge_urls
 
@@ -102,6 +103,12 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return remove_repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, without passages of 25 words or more that an earlier one holds."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return remove_repeated_passages(docs)
+
+
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and return the digests of both."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
