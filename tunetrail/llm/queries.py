@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.llm import bpe, language, toxicity
+from tunetrail.llm import bpe, language, licenses, toxicity
 from tunetrail.llm.decontaminate import find_benchmark
 from tunetrail.llm.jaccard_join import similar_groups
 from tunetrail.llm.line_dedup import remove_repeated_lines
@@ -103,6 +103,12 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return remove_repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence family."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return licenses.find_licenses(docs, licenses.train(docs))
+
+
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, without passages of 25 words or more that an earlier one holds."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
