@@ -123,3 +123,19 @@ def first_seen(*cols: str, order: str = "raw_ts") -> Column:
     any row order, unlike `first()`.
     """
     return F.min(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in cols]))
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds from 1970 to a zone-less timestamp, as its clock shows it.
+
+    Spark's own difference of timestamps goes through the session zone and is
+    off for times that its clock skips.
+    """
+    second = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    minutes_of_day = (F.hour(ts) * 60 + F.minute(ts)).cast("bigint")
+    return F.unix_date(ts.cast("date")) * F.lit(86_400_000_000) + minutes_of_day * 60_000_000 + second
+
+
+def year_text(date: str) -> Column:
+    """The year of a date as four digits."""
+    return F.lpad(F.year(date).cast("string"), 4, "0")

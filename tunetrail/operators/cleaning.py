@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.functions.columns import (
-    epoch_ntz,
+    wall_micros,
     minutes,
     played,
     repair_unit,
@@ -125,9 +125,8 @@ def offline_repair_audit(raw: DataFrame) -> DataFrame:
         repair_unit().alias("unit"),
         rep.alias("repaired_ts"),
     )
-    # Differences of zone-less timestamps are exact microsecond counts; floor
-    # them to whole seconds so a lag of -0.5 s reads as -1.
-    micro_lag = F.timestamp_diff("MICROSECOND", F.col("repaired_ts"), F.col("raw_ts"))
+    # Whole seconds, rounded down, so a lag of -0.5 s reads as -1.
+    micro_lag = wall_micros(F.col("raw_ts")) - wall_micros(F.col("repaired_ts"))
     lag = F.floor(micro_lag / F.lit(1_000_000)).cast("bigint")
     return out.where(~F.col("raw_ts").eqNullSafe(F.col("repaired_ts"))).withColumn(
         "lag_seconds", lag
@@ -201,27 +200,27 @@ def chronological_positions(
     """
     if isinstance(bucket_micros, bool) or not isinstance(bucket_micros, int) or bucket_micros < 1:
         raise ValueError(f"bucket_micros must be a positive int, got {bucket_micros!r}")
-    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("ts"))
-    with_bucket = raw.withColumn(
-        "_bucket", F.floor(micros / F.lit(bucket_micros)).cast("bigint")
-    )
-    counts = with_bucket.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # Records without a time are all first; any number of buckets before all others holds them.
+    untimed = F.lit(-(2**62)) + F.pmod(F.xxhash64(*RAW_COLUMNS), F.lit(1024))
+    bucket = F.coalesce(F.floor(wall_micros(F.col("ts")) / F.lit(bucket_micros)).cast("bigint"), untimed)
+    # Keys without nulls, so the join and the rank below share one shuffle of the records.
+    groups = {f"_group{i}": F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for i, c in enumerate(by)}
+    with_bucket = raw.withColumns({**groups, "_bucket": bucket})
+    keys = [*groups, "_bucket"]
+    counts = with_bucket.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     w_prefix = (
-        Window.partitionBy(*by)
-        .orderBy(F.col("_bucket").asc_nulls_first())
+        Window.partitionBy(*groups)
+        .orderBy("_bucket")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = counts.select(
-        *by, "_bucket", F.coalesce(F.sum("_n").over(w_prefix), F.lit(0)).alias("_before")
-    )
-    keys = [*by, "_bucket"]
-    cond = [with_bucket[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = with_bucket.join(offsets, cond, "inner").select(
-        with_bucket["*"], offsets["_before"]
+        *keys, F.coalesce(F.sum("_n").over(w_prefix), F.lit(0)).alias("_before")
     )
-    w_rank = Window.partitionBy(*by, "_bucket").orderBy(F.col("ts").asc_nulls_first())
+    joined = with_bucket.join(offsets, keys)
+    w_rank = Window.partitionBy(*keys).orderBy("ts")
+    place = F.when(F.col("ts").isNull(), 1).otherwise(F.col("_before") + F.rank().over(w_rank))
     return joined.select(
-        (F.col("_before") + F.rank().over(w_rank)).cast("bigint").alias("position"),
+        place.cast("bigint").alias("position"),
         *[F.col(c) for c in RAW_COLUMNS],
         minutes(MS).alias("mins_played"),
     )

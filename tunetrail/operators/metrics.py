@@ -8,6 +8,7 @@ shuffle serves the whole dashboard summary.
 
 from __future__ import annotations
 
+from calendar import isleap
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,7 +61,8 @@ def listening_summary(plays: DataFrame, by: Sequence[str] = (), year: int | None
     """Totals, averages and distinct counts of each group's plays.
 
     days_covered spans first to last play date inclusive.  With `year`, only
-    plays of that year's wrapped range (1 January to 31 October) count.
+    plays of that year's wrapped range (1 January to 31 October) count, and
+    days_covered is the length of the calendar year.
     Empty input with `by=()` gives one row of zeros with null ratios.
     """
     if year is not None:
@@ -75,8 +77,10 @@ def listening_summary(plays: DataFrame, by: Sequence[str] = (), year: int | None
         F.count_distinct(ARTIST).alias("_artists"),
         F.count_distinct(ARTIST, ALBUM).alias("_albums"),
     )
-    covered = (F.datediff(F.col("_last"), F.col("_first")) + 1).cast("bigint")
-    return _finish(agg, by, covered)
+    covered = F.datediff(F.col("_last"), F.col("_first")) + 1
+    if year is not None:
+        covered = F.lit(366 if isleap(year) else 365)
+    return _finish(agg, by, covered.cast("bigint"))
 
 
 def summary_from_facts(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetrail.functions.columns import epoch_ntz, minutes, wrapped_range
+from tunetrail.functions.columns import minutes, wall_micros, wrapped_range, year_text
 from tunetrail.schema import ARTIST, MS, TRACK, URI, USERNAME
 
 
@@ -57,7 +57,7 @@ def daily_plays(plays: DataFrame, by: Sequence[str] = (), year: int | None = Non
             "date",
             minutes("_ms").alias("total_mins_played"),
             "num_plays",
-            F.year("date").cast("string").alias("year"),
+            year_text("date").alias("year"),
         )
     )
 
@@ -128,7 +128,7 @@ def name_facts(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     is a hash aggregate that combines map-side.
     """
     logged = F.coalesce(
-        F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("raw_ts")),
+        wall_micros(F.col("raw_ts")),
         F.lit(_EARLIEST),
     )
     return plays.groupBy(*keys, ARTIST, TRACK).agg(

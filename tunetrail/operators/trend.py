@@ -65,6 +65,7 @@ def lowess(x: np.ndarray, y: np.ndarray, frac: float = SPAN, passes: int = ROBUS
     for step in range(passes + 1):
         if step:
             resid = np.abs(y - fit)
+            resid[resid < 1e-9 * np.abs(y).max()] = 0  # rounding, not distance from the fit
             m = np.median(resid)
             if m == 0:
                 u = (resid != 0).astype(float)

@@ -58,14 +58,13 @@ def read_plays_table(
 def clean_listening_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean raw records, write the cleaned plays table, return the plays.
 
-    The table is written partitioned by date under the shared folder; the
-    returned DataFrame is the same plays computed from the raw table, so
-    callers need not list the written partitions.
+    The table is written partitioned by date under the shared folder and read
+    back, so using the result does not clean the raw records again.
     """
     plays = clean_plays(read_audio_history(spark, tables_dir))
     path = new_run_dir(spark, "clean_listening_history")
     write_partitioned_by_date(plays, path)
-    return plays
+    return read_plays_table(spark, path, plays.schema)
 
 
 CLEAN_LISTENING_HISTORY_SQL = CLEAN_PLAYS_SQL + "SELECT * FROM clean"
@@ -74,10 +73,14 @@ CLEAN_LISTENING_HISTORY_SQL = CLEAN_PLAYS_SQL + "SELECT * FROM clean"
 def rejected_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw records cleaning drops, with the first rule they fail.
 
-    The quarantine table is written partitioned by reason.
+    The quarantine table is written partitioned by reason, beside the
+    cleaned plays of the same run.
     """
-    rejected = rejected_records(read_audio_history(spark, tables_dir))
-    path = new_run_dir(spark, "rejected_history_rows")
+    raw = read_audio_history(spark, tables_dir)
+    rejected = rejected_records(raw)
+    run = new_run_dir(spark, "rejected_history_rows")
+    clean_plays(raw).write.parquet(f"{run}/plays")
+    path = f"{run}/rejected"
     rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
     return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 

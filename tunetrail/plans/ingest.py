@@ -87,12 +87,12 @@ def unified_raw_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_exports_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives to cleaned plays in one job, keeping each play's archive.
 
-    The cleaned table is written partitioned by account, the unit a refresh
-    replaces.
+    Rows of an account are not put into a folder of their own, as there may
+    be millions of accounts.
     """
     raw = ingest_archives(read_export_archives(spark, tables_dir), carry=("archive_path", "account_id"))
     plays = clean_plays(raw, keep=("archive_path", "account_id"))
-    return write_table(plays, new_run_dir(spark, "clean_exports_end_to_end"), ("account_id",))
+    return write_table(plays, new_run_dir(spark, "clean_exports_end_to_end"))
 
 
 def clean_unified_history(spark: SparkSession, tables_dir: str) -> DataFrame:

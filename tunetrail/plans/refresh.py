@@ -2,13 +2,12 @@
 
 A later export of an account contains everything the earlier one did, so
 the cleaned plays table keeps, per account, only the plays of the newest
-export applied so far.  The table is partitioned by account and by export
-version, and is only ever appended to: applying a newer export of an
-account adds a version folder holding its plays and one marker row that
-records the export (time and path).  Readers take, per account, the
+export applied so far.  The table is partitioned by a hash of the account
+and is only ever appended to: applying a newer export of an account adds its
+plays and one marker row that records the export (time and path).  Readers take, per account, the
 version with the newest marker, so the switch to a new export is one
 committed write: before it commits readers see the old version, after it
-the new one, never a mix.  Other accounts' folders are never written, an
+the new one, never a mix.  Other accounts' rows are never written, an
 older export applied later loses to the marker already there, and no data
 is deleted (superseded versions can be vacuumed separately).
 """
@@ -29,13 +28,18 @@ from tunetrail.sources.archives import ingest_archives
 from tunetrail.sources.tables import read_audio_history, read_export_archives
 from tunetrail.sources.unified import newest_archives
 
+#: Folders of the accounts' table; accounts are dealt over them by hash.
+ACCOUNT_BUCKETS = 64
+
 ACCOUNT_COLUMNS = ["archive_path", "account_id", *CLEAN_COLUMNS]
 
 
 def _table(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -83,10 +87,10 @@ def apply_archives(spark: SparkSession, archives: DataFrame, table_path: str) ->
     )
     (
         plays.unionByName(markers, allowMissingColumns=True)
-        .withColumn("_version", F.sha2(F.col("archive_path"), 256))
-        .repartition("account_id", "_version")
+        .withColumn("_bucket", F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BUCKETS)))
+        .repartition("_bucket", "account_id")
         .write.mode("append")
-        .partitionBy("account_id", "_version")
+        .partitionBy("_bucket")
         .parquet(table_path)
     )
 
@@ -101,9 +105,9 @@ def read_account_plays(spark: SparkSession, table_path: str) -> DataFrame:
     return rows.join(current, ["account_id", "archive_path"], "left_semi").select(*ACCOUNT_COLUMNS)
 
 
-def refresh_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply every export archive to a new account-partitioned plays table."""
-    path = new_run_dir(spark, "refresh_account_history")
+def refresh_account_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply every export archive to the accounts' plays table in `run_dir`, or to a new one."""
+    path = run_dir or new_run_dir(spark, "refresh_account_history")
     apply_archives(spark, read_export_archives(spark, tables_dir), path)
     return read_account_plays(spark, path)
 

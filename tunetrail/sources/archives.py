@@ -135,9 +135,26 @@ def parse_ts(text: Column) -> Column:
 
     The text is parsed as local wall-clock time after dropping the `Z`, so
     the result is the UTC wall-clock time whatever the session zone.
-    Unparseable text gives null.
+    Text that is no time fails the job, as a play without a time would be lost.
     """
-    return F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")
+    parsed = F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz")
+    unread = F.raise_error(F.concat(F.lit("history record with an unreadable time: "), text))
+    return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(unread.cast("timestamp_ntz"))
+
+
+def member_records(body: Column, record: T.StructType = RAW_JSON_RECORD) -> Column:
+    """A member's records; a body that is anything but one JSON array fails the job.
+
+    The parser stops at the end of a first value and would drop what follows.
+    So the body is read as a field of an object with another field after it,
+    which is only found if the body is one complete value.
+    """
+    fields = T.StructType([T.StructField("r", T.ArrayType(record)), T.StructField("ok", T.BooleanType())])
+    text = F.concat(F.lit('{"r":'), json_array_body(body), F.lit(',"ok":true}'))
+    parsed = F.from_json(text, fields, {"mode": "FAILFAST"})
+    return F.when(parsed["ok"], parsed["r"]).otherwise(
+        F.raise_error(F.lit("history member is not one JSON array")).cast(T.ArrayType(record))
+    )
 
 
 def parse_members(members: DataFrame, body_col: str = "body", carry: Sequence[str] = ()) -> DataFrame:
@@ -147,10 +164,7 @@ def parse_members(members: DataFrame, body_col: str = "body", carry: Sequence[st
     keys give null, unknown keys are ignored, malformed JSON fails the job.
     Output: `carry` columns, the 21 raw fields and `mins_played`.
     """
-    records = F.from_json(
-        json_array_body(F.col(body_col)), T.ArrayType(RAW_JSON_RECORD), {"mode": "FAILFAST"}
-    )
-    exploded = members.select(*carry, F.inline(records))
+    exploded = members.select(*carry, F.inline(member_records(F.col(body_col))))
     fields = [
         parse_ts(F.col(TS)).alias(TS) if name == TS else F.col(name).cast(dtype).alias(name)
         for name, dtype in RAW_FIELDS
@@ -174,15 +188,16 @@ def ingest_archives(
 def member_inventory(archives: DataFrame, content_col: str = "content") -> DataFrame:
     """Every member of every archive, whether it is read, and its record count.
 
-    `records` is the length of a selected member's JSON array (null for
-    members that are not read, or whose text is not a JSON array).
+    `records` is the length of a selected member's JSON array, and null for
+    members that are not read.  A selected member that is not a JSON array
+    fails the job.
     """
     members = archive_members(archives, content_col, ("archive_path",), True, False)
     return members.select(
         "archive_path",
         "member_name",
         "selected",
-        F.when(F.col("selected"), F.json_array_length(F.col("body")))
+        F.when(F.col("selected"), F.size(member_records(F.col("body"))))
         .cast("bigint")
         .alias("records"),
         "uncompressed_bytes",

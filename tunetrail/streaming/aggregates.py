@@ -112,7 +112,8 @@ def compact_changelog(
     """
     upto = spark.read.parquet(changelog_path).agg(F.max("batch_id")).first()[0]
     rows = current_rows(spark, changelog_path, keys, snapshot_path)
-    rows.write.mode("errorifexists").parquet(f"{snapshot_path}/upto={upto}")
+    # Without new batches the snapshot is there already.
+    rows.write.mode("ignore").parquet(f"{snapshot_path}/upto={upto}")
     return int(upto)
 
 

@@ -2,8 +2,9 @@
 
 Each job streams its input table (as a landing folder would be streamed),
 processes everything available, stops, and returns the table it
-maintains.  Run again with the same folders, a job resumes from its
-checkpoint and only processes new files.
+maintains.  Each keeps its progress and its table in `run_dir`, a new folder
+unless one is given.  Run again with the same `run_dir`, a job resumes and
+only processes new files.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetrail.functions.columns import minutes
+from tunetrail.functions.columns import minutes, year_text
 from tunetrail.operators.cleaning import clean_plays
 from tunetrail.operators.metrics import summary_from_facts
 from tunetrail.operators.series import hyperfixation_from_daily
@@ -31,13 +32,13 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_records_stream(spark, single_file_glob(table_path(tables_dir, AUDIO_HISTORY)))
 
 
-def _maintain(spark: SparkSession, tables_dir: str, job: str, keys, measures) -> DataFrame:
+def _maintain(spark: SparkSession, tables_dir: str, run_dir: str | None, job: str, keys, measures) -> DataFrame:
     """Run the aggregate stream over what has landed, then compact its changelog.
 
     The snapshot is the maintained table as of the last batch; later runs
     on the same folders read it plus the batches after it.
     """
-    run = new_run_dir(spark, job)
+    run = run_dir or new_run_dir(spark, job)
     query = agg.start_aggregate_stream(
         _raw(spark, tables_dir), keys, measures, f"{run}/changelog", f"{run}/checkpoint"
     )
@@ -46,36 +47,36 @@ def _maintain(spark: SparkSession, tables_dir: str, job: str, keys, measures) ->
     return agg.current_rows(spark, f"{run}/changelog", keys, f"{run}/snapshots")
 
 
-def stream_clean_listening_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_clean_listening_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Clean raw records as a stream into the cleaned plays table."""
-    run = new_run_dir(spark, "stream_clean_listening_history")
+    run = run_dir or new_run_dir(spark, "stream_clean_listening_history")
     query = start_clean_stream(_raw(spark, tables_dir), f"{run}/table", f"{run}/checkpoint")
     query.awaitTermination()
     schema = clean_plays(spark.createDataFrame([], RAW_SCHEMA)).schema
     return spark.read.schema(schema).parquet(f"{run}/table")
 
 
-def stream_listener_daily_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_listener_daily_plays(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep each listener's daily minutes and plays current."""
-    rows = _maintain(spark, tables_dir, "stream_listener_daily_plays", agg.DAILY_KEYS, agg.play_measures())
+    rows = _maintain(spark, tables_dir, run_dir, "stream_listener_daily_plays", agg.DAILY_KEYS, agg.play_measures())
     return rows.select(
         USERNAME,
         "date",
         minutes("_ms").alias("total_mins_played"),
         "num_plays",
-        F.year("date").cast("string").alias("year"),
+        year_text("date").alias("year"),
     )
 
 
-def stream_listener_artist_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_listener_artist_totals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep every listener's per-artist minutes and plays current."""
-    rows = _maintain(spark, tables_dir, "stream_listener_artist_totals", agg.ARTIST_KEYS, agg.play_measures())
+    rows = _maintain(spark, tables_dir, run_dir, "stream_listener_artist_totals", agg.ARTIST_KEYS, agg.play_measures())
     return rows.select(USERNAME, ARTIST, minutes("_ms").alias("total_mins_played"), "num_plays")
 
 
-def stream_global_song_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_global_song_totals(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep platform-wide per-URI minutes, plays and first-seen names current."""
-    rows = _maintain(spark, tables_dir, "stream_global_song_totals", agg.SONG_KEYS, agg.song_measures())
+    rows = _maintain(spark, tables_dir, run_dir, "stream_global_song_totals", agg.SONG_KEYS, agg.song_measures())
     return rows.select(
         URI,
         minutes("_ms").alias("total_mins_played"),
@@ -85,17 +86,17 @@ def stream_global_song_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def stream_listener_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_listener_summary(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep each listener's all-time summary current, distinct counts exact.
 
     The stream maintains play facts per (listener, date, URI, artist,
     album); the summary is an aggregate over those facts.
     """
-    facts = _maintain(spark, tables_dir, "stream_listener_summary", agg.FACT_KEYS, agg.fact_measures())
+    facts = _maintain(spark, tables_dir, run_dir, "stream_listener_summary", agg.FACT_KEYS, agg.fact_measures())
     return summary_from_facts(facts, (USERNAME,))
 
 
-def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep each listener's seven-day burst peaks per song current.
 
     The stream maintains daily song rows with first-seen names (a late play
@@ -103,7 +104,7 @@ def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str) -> DataF
     from them.
     """
     rows = _maintain(
-        spark, tables_dir, "stream_listener_hyperfixation", agg.DAILY_SONG_KEYS, agg.song_measures()
+        spark, tables_dir, run_dir, "stream_listener_hyperfixation", agg.DAILY_SONG_KEYS, agg.song_measures()
     )
     daily = rows.select(
         USERNAME,
@@ -117,9 +118,9 @@ def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str) -> DataF
     return hyperfixation_from_daily(daily, (USERNAME,), BURST_DAYS)
 
 
-def incremental_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_archive_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Ingest export archives as a stream into the raw history table."""
-    run = new_run_dir(spark, "incremental_archive_ingest")
+    run = run_dir or new_run_dir(spark, "incremental_archive_ingest")
     path = table_path(tables_dir, EXPORT_ARCHIVES)
     schema = spark.read.parquet(path).schema
     stream = archive_rows_stream(spark, single_file_glob(path), schema)
