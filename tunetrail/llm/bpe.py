@@ -26,7 +26,7 @@ from tunetrail.plans.workspace import new_run_dir
 #: Contractions, words, numbers and signs, each with the space before it, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words and text bytes from which on a task begins a new block.
-BLOCK_WORDS, BLOCK_BYTES = 250_000, 16 << 20
+BLOCK_WORDS, BLOCK_BYTES = 1_000_000, 32 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -51,9 +51,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
          T.StructField("code", T.IntegerType()), T.StructField("word", T.StringType())]
     )
     # Block numbers are random, so the split texts are written before they are read twice.
-    folder = new_run_dir(docs.sparkSession, "bpe")
-    rows.mapInArrow(_split, parts).write.option("compression", "zstd").parquet(folder)
-    split = docs.sparkSession.read.schema(parts).parquet(folder)
+    # Bucketed by block, they need no shuffle to meet their words' ids again.
+    spark = docs.sparkSession
+    folder, name = new_run_dir(spark, "bpe"), f"bpe_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.mapInArrow(_split, parts).write.option("compression", "zstd").option("path", folder)
+    writer.bucketBy(buckets, "block").saveAsTable(name, format="parquet")
+    split = spark.table(name)
     words = split.where("word is not null").select("block", "code", "word")
     encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
         lambda batches: _encode(batches, ranks), "block long, code int, ids array<int>"
