@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunetrail.plans.workspace import new_run_dir
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Label the nodes of `edges` (a, b: long) by component.
@@ -16,19 +18,17 @@ def components(edges: DataFrame) -> DataFrame:
     Each round points every node at the smallest of itself and its
     neighbours and shrinks the graph to the nodes pointed at.  As ids are
     hashes, a round removes a constant share of the nodes on average, so the
-    number of rounds grows with the logarithm of the longest path.  Rounds are
-    cut by `checkpoint()`, so a lost executor costs one round at most.
+    number of rounds grows with the logarithm of the longest path.  Each round's
+    tables are written and read again, so a lost executor costs one round at most.
     """
-    edges = edges.where("a != b").select("a", "b").distinct().checkpoint()
+    folder = new_run_dir(edges.sparkSession, "components")
+    edges = _written(edges.where("a != b").select("a", "b").distinct(), f"{folder}/edges")
+    number = 0
     labels = None
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parents = (
-            both.groupBy(F.col("a").alias("node"))
-            .agg(F.min("b").alias("low"))
-            .select("node", F.least("node", "low").alias("parent"))
-            .checkpoint()
-        )
+        lowest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        parents = _written(lowest.select("node", F.least("node", "low").alias("parent")), f"{folder}/parents-{number}")
         if labels is None:
             labels = parents.select("node", F.col("parent").alias("label"))
         else:
@@ -36,14 +36,23 @@ def components(edges: DataFrame) -> DataFrame:
             labels = labels.join(moved, "label", "left").select(
                 "node", F.coalesce("parent", "label").alias("label")
             )
-        labels = labels.checkpoint()
+        labels = _written(labels, f"{folder}/labels-{number}")
         a = parents.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         b = parents.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
-        edges = (
-            edges.join(a, "a").join(b, "b").where("pa != pb")
-            .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
-            .distinct().checkpoint()
-        )
+        moved = edges.join(a, "a").join(b, "b").where("pa != pb")
+        moved = moved.select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct()
+        edges = _written(moved, f"{folder}/edges-{number}")
+        number += 1
     if labels is None:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
     return labels
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it again.
+
+    Unlike a checkpoint, whose size estimate is the product of all joins before it
+    and so gains digits with every round, a written table has its true size.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
