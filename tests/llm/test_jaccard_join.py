@@ -57,5 +57,21 @@ def test_groups_equal_all_pairs(spark, monkeypatch, width, percent, tile):
     assert sorted(map(tuple, got)) == brute(rows, width, percent)
 
 
+def test_quoted_passages_hide_no_copies(spark, monkeypatch):
+    """Invented texts that all quote one passage; some have a near copy, the others stand alone."""
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 5)
+    rnd = random.Random(11)
+    quoted = [f"q{k}" for k in range(60)]
+    rows = []
+    for base in range(40):
+        text = [f"t{base}-{k}" for k in range(rnd.choice([5, 20, 90]))] + quoted
+        rows.append((len(rows), " ".join(text)))
+        if base % 4 == 0:
+            text[rnd.randrange(len(text))] = "changed"
+            rows.append((len(rows), " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_groups(docs, 5, 80).collect())) == brute(rows, 5, 80)
+
+
 def test_no_rows(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -155,18 +155,10 @@ def _links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int,
         .select("label", "set_id", "one.*")
         .checkpoint()
     )
-    sizes = wanted.groupBy("label").agg(
-        F.greatest(
-            F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_SETS)
-        ).alias("tiles")
-    )
-    texts = wanted.select("label", "text_key", F.col("doc_id").alias("key")).distinct()
-    members = (
-        docs.join(texts, (docs.text_key == texts.text_key) & docs.doc_id.eqNullSafe(texts.key))
-        .select("label", "text")
-        .mapInArrow(lambda batches: _shingled(batches, width), "label long, set_id long, shingles binary")
-        .join(sizes, "label")
-    )
+    if not _tiles(wanted).where("tiles > 1").isEmpty():
+        wanted = _without_lone(wanted, _members(docs, wanted, width), percent).checkpoint()
+    sizes = _tiles(wanted)
+    members = _members(docs, wanted, width).join(sizes, "label")
     forest = lambda rows: rows.groupBy("label", "tile").applyInArrow(
         lambda table: _forest(table, percent), "a long, b long"
     )
@@ -203,6 +195,54 @@ def _links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int,
     return links.unionByName(forest(met.select("label", "tile", "set_id", "shingles", "tested")))
 
 
+def _tiles(wanted: DataFrame) -> DataFrame:
+    """How many tiles each group of candidates needs."""
+    return wanted.groupBy("label").agg(
+        F.greatest(
+            F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_SETS)
+        ).alias("tiles")
+    )
+
+
+def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The shingles of each candidate, from one text that has them."""
+    texts = wanted.select("label", "text_key", F.col("doc_id").alias("key")).distinct()
+    return (
+        docs.join(texts, (docs.text_key == texts.text_key) & docs.doc_id.eqNullSafe(texts.key))
+        .select("label", "text")
+        .mapInArrow(lambda batches: _shingled(batches, width), "label long, set_id long, shingles binary")
+    )
+
+
+def _without_lone(wanted: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Leave out sets with so many shingles of their own that no other set can be similar.
+
+    A similar set holds at least `percent` of a set's shingles.  Texts that merely
+    quote the same passages end here, before they make a group large.  Shingles are
+    counted in a part of the hash space only: what stands alone there is enough to
+    rule a set out, and never rules out one that has a partner.
+    """
+    top = np.uint64(min((1 << 64) - 1, (100 - percent) * (1 << 64) // 40))
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                held = [np.frombuffer(x.as_py(), np.uint64) for x in part.column("shingles")]
+                held = [items[: np.searchsorted(items, top)] for items in held]
+                keys = np.repeat(part.column("set_id").to_numpy(), [len(items) for items in held])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(held).view(np.int64)), pa.array(keys)], ["shingle", "set_id"]
+                )
+
+    holders = members.select("set_id", "shingles").mapInArrow(spread, "shingle long, set_id long")
+    holders = holders.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"))
+    own = holders.where("a = z").groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("own"))
+    lone = own.join(wanted.select("set_id", "n_shingles"), "set_id")
+    lone = lone.where(F.col("own") * 100 > F.col("n_shingles") * (100 - percent))
+    return wanted.join(lone.select("set_id"), "set_id", "left_anti").select(wanted.columns)
+
+
 def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for step in in_steps(batches, "text"):
         items = list(_sets(step.column("text"), width))
