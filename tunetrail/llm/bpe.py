@@ -2,15 +2,20 @@
 
 Tasks split their texts into words and number each block's distinct words, so a
 text becomes a list of numbers in order of position.  Only the blocks' distinct
-words are shuffled, by word; each word's token ids are found once for the whole corpus and
-go back to the blocks, where every text is put together by position.
+words are shuffled, dealt by a hash of the word, so that all blocks' copies of a word
+meet in one task and are encoded once.  The token ids go back to the blocks, where
+every text is put together by position.  Words and ids travel in compressed lists,
+one for each block and task, since a row for each word would take several times the space.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import uuid
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,8 @@ from tunetrail.plans.workspace import new_run_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words and text bytes from which on a task begins a new block.
 BLOCK_WORDS, BLOCK_BYTES = 1_000_000, 32 << 20
+#: Words whose ids a task remembers; with more, it starts over and encodes some words again.
+KNOWN_WORDS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,21 +55,22 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     kind = rows.schema["row"].dataType
     parts = T.StructType(
         [T.StructField("row", kind), T.StructField("block", T.LongType()), T.StructField("codes", T.BinaryType()),
-         T.StructField("code", T.IntegerType()), T.StructField("word", T.StringType())]
+         T.StructField("part", T.IntegerType()), T.StructField("words", T.BinaryType())]
     )
     # Block numbers are random, so the split texts are written before they are read twice.
     # Bucketed by block, they need no shuffle to meet their words' ids again.
     spark = docs.sparkSession
     folder, name = new_run_dir(spark, "bpe"), f"bpe_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = rows.mapInArrow(_split, parts).write.option("compression", "zstd").option("path", folder)
+    writer = rows.mapInArrow(lambda batches: _split(batches, buckets), parts).write
+    writer = writer.option("compression", "zstd").option("path", folder)
     writer.bucketBy(buckets, "block").saveAsTable(name, format="parquet")
     split = spark.table(name)
-    words = split.where("word is not null").select("block", "code", "word")
-    encoded = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        lambda batches: _encode(batches, ranks), "block long, code int, ids array<int>"
+    words = split.where("words is not null").select("block", "part", "codes", "words")
+    encoded = words.repartition(buckets, "part").mapInArrow(
+        lambda batches: _encode(batches, ranks), "block long, codes binary, sizes binary, ids binary"
     )
-    texts = split.where("codes is not null").select("row", "block", "codes")
+    texts = split.where("words is null").select("row", "block", "codes")
     result = T.StructType([T.StructField("row", kind), T.StructField("ids", T.ArrayType(T.IntegerType()))])
     whole = texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(_assemble, result)
     return whole.select(*(F.col("row")[c].alias(c) for c in others), "ids")
@@ -90,17 +98,22 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.mapInArrow(join, schema)
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     # White space as tiktoken's patterns have it: without the separators U+001C to U+001F.
     find = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")).findall
-    names = ["row", "block", "codes", "code", "word"]
+    names = ["row", "block", "codes", "part", "words"]
     kind, known, size, block = None, {}, 0, 0
 
     def dictionary() -> Iterator[pa.RecordBatch]:
-        if known:
-            n = len(known)
+        dealt: dict[int, list[str]] = {}
+        for word in known:
+            dealt.setdefault(zlib.crc32(word.encode()) % parts, []).append(word)
+        for part, words in dealt.items():
+            words.sort()  # neighbours are alike, which compresses well
+            codes = np.array([known[word] for word in words])
+            packed = zlib.compress(json.dumps(words, ensure_ascii=False, separators=(",", ":")).encode())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, kind), pa.array(np.full(n, block)), pa.nulls(n, pa.binary()), pa.array(np.arange(n, dtype=np.int32)), pa.array(list(known), pa.string())],
+                [pa.nulls(1, kind), pa.array([block]), pa.array([_packed(codes)]), pa.array([part], pa.int32()), pa.array([packed])],
                 names,
             )
 
@@ -115,41 +128,55 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += step.column("text").nbytes
         n = len(step)
         yield pa.RecordBatch.from_arrays(
-            [step.column("row"), pa.array(np.full(n, block)), pa.array(texts, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.string())],
+            [step.column("row"), pa.array(np.full(n, block)), pa.array(texts, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
             names,
         )
     yield from dictionary()
 
 
-def _planes(codes: np.ndarray) -> bytes:
+def _planes(numbers: np.ndarray) -> bytes:
     """All lowest bytes, then all second ones and so on, which compresses well."""
-    return codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    return zlib.compress(_planes(numbers))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    last, ids = None, []
+    known: dict[str, list[int]] = {}
     for batch in batches:
-        found = []
-        for word in batch.column("word").to_pylist():
-            if word != last:
-                last, ids = word, encoding.encode_ordinary(word)
-            found.append(ids)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("block"), batch.column("code"), pa.array(found, pa.list_(pa.int32()))], ["block", "code", "ids"]
-        )
+        for block, codes, packed in zip(*(batch.column(c) for c in ("block", "codes", "words")), strict=True):
+            found = []
+            for word in json.loads(zlib.decompress(packed.as_py())):
+                if word not in known:
+                    if len(known) >= KNOWN_WORDS:
+                        known.clear()
+                    known[word] = encoding.encode_ordinary(word)
+                found.append(known[word])
+            sizes = np.fromiter(map(len, found), np.uint32, len(found))
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block.as_py()]), pa.array([codes.as_py()]), pa.array([_packed(sizes)]), pa.array([_packed(ids)])],
+                ["block", "codes", "sizes", "ids"],
+            )
 
 
 def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-    words = words.sort_by("code").combine_chunks()
-    lists = words["ids"].combine_chunks() if len(words) else pa.array([], pa.list_(pa.int32()))
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.chunk(0)
-    ids, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
+    read = lambda column: np.concatenate(
+        [np.empty(0, np.uint32), *(_numbers(zlib.decompress(x.as_py())) for x in words[column])]
+    )
+    ids, word_sizes, places = read("ids").astype(np.int32), read("sizes").astype(np.int64), read("codes")
+    sizes, starts = np.empty(len(places), np.int64), np.empty(len(places), np.int64)
+    sizes[places], starts[places] = word_sizes, np.cumsum(word_sizes) - word_sizes
     found, ends = [np.empty(0, np.int32)], [0]
     for planes in texts["codes"]:
-        codes = np.frombuffer(planes.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+        codes = _numbers(planes.as_py())
         n = sizes[codes]
         before = np.cumsum(n) - n
         found.append(ids[np.repeat(starts[codes] - before, n) + np.arange(n.sum())])
