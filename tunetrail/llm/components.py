@@ -18,41 +18,38 @@ def components(edges: DataFrame) -> DataFrame:
     Each round points every node at the smallest of itself and its
     neighbours and shrinks the graph to the nodes pointed at.  As ids are
     hashes, a round removes a constant share of the nodes on average, so the
-    number of rounds grows with the logarithm of the longest path.  Each round's
+    number of rounds grows with the logarithm of the longest path.  Labels are
+    handed down at the end, from the last and smallest round to the first.  Each round's
     tables are written and read again, so a lost executor costs one round at most.
     """
-    folder = new_run_dir(edges.sparkSession, "components")
-    edges = _written(edges.where("a != b").select("a", "b").distinct(), f"{folder}/edges")
-    number = 0
-    labels = None
+    edges = written(edges.where("a != b").select("a", "b").distinct())
+    rounds = []
     while not edges.isEmpty():
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-        parents = _written(lowest.select("node", F.least("node", "low").alias("parent")), f"{folder}/parents-{number}")
-        if labels is None:
-            labels = parents.select("node", F.col("parent").alias("label"))
-        else:
-            moved = parents.select(F.col("node").alias("label"), "parent")
-            labels = labels.join(moved, "label", "left").select(
-                "node", F.coalesce("parent", "label").alias("label")
-            )
-        labels = _written(labels, f"{folder}/labels-{number}")
+        parents = written(lowest.select("node", F.least("node", "low").alias("parent")))
+        rounds.append(parents)
         a = parents.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         b = parents.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
         moved = edges.join(a, "a").join(b, "b").where("pa != pb")
-        moved = moved.select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct()
-        edges = _written(moved, f"{folder}/edges-{number}")
-        number += 1
-    if labels is None:
+        edges = written(moved.select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct())
+    if not rounds:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    return labels
+    labels = rounds.pop().select("node", F.col("parent").alias("label"))
+    if not rounds:
+        return labels
+    while rounds:
+        above = labels.select(F.col("node").alias("parent"), "label")
+        labels = rounds.pop().join(above, "parent", "left").select("node", F.coalesce("label", "parent").alias("label"))
+    return written(labels)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table and read it again.
+def written(rows: DataFrame) -> DataFrame:
+    """Write a table to a fresh folder and read it again.
 
     Unlike a checkpoint, whose size estimate is the product of all joins before it
     and so gains digits with every round, a written table has its true size.
     """
+    path = new_run_dir(rows.sparkSession, "corpus")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetrail.llm.arrays import in_steps, mixed, shingle_hashes, word_hashes
-from tunetrail.llm.components import components
+from tunetrail.llm.components import components, written
 
 #: Shingles and sets that one tile holds at most, unless a single set is larger.
 TILE_SHINGLES, TILE_SETS = 4_000_000, 4096
@@ -45,10 +45,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     if not 67 <= percent <= 100:
         raise ValueError("percent must be from 67 to 100")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    sets = docs.mapInArrow(
+    sets = written(docs.mapInArrow(
         lambda batches: _describe(batches, width),
         "doc_id long, text_key long, n_shingles long, set_id long",
-    ).checkpoint()
+    ))
     signatures = docs.select("text").mapInArrow(
         lambda batches: _signatures(batches, width, percent), "signature long, set_id long"
     )
@@ -149,14 +149,13 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
 def _links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
     """Links (a, b) that join all sets that are connected by similarity."""
     one = F.min(F.struct("text_key", "doc_id", "n_shingles")).alias("one")
-    wanted = (
+    wanted = written(
         candidates.withColumnRenamed("node", "set_id")
         .join(sets.where("set_id is not null").groupBy("set_id").agg(one), "set_id")
         .select("label", "set_id", "one.*")
-        .checkpoint()
     )
     if not _tiles(wanted).where("tiles > 1").isEmpty():
-        wanted = _without_lone(wanted, _members(docs, wanted, width), percent).checkpoint()
+        wanted = written(_without_lone(wanted, _members(docs, wanted, width), percent))
     sizes = _tiles(wanted)
     members = _members(docs, wanted, width).join(sizes, "label")
     forest = lambda rows: rows.groupBy("label", "tile").applyInArrow(
@@ -166,19 +165,19 @@ def _links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int,
         "label", F.pmod(F.xxhash64("set_id", F.lit(salt)), "tiles").alias("tile"), "set_id", "shingles",
         F.lit(True).alias("tested"),
     )
-    links = forest(dealt(members, 0)).checkpoint()
-    large = sizes.where("tiles > 1").checkpoint()
+    links = written(forest(dealt(members, 0)))
+    large = written(sizes.where("tiles > 1"))
     if large.isEmpty():
         return links
     # A large group of true copies grows together when it is dealt twice; what is then
     # still apart from its group's largest part meets all tiles of the group.
     hot = members.join(large.select("label"), "label", "left_semi")
-    links = links.unionByName(forest(dealt(hot, 1))).checkpoint()
+    links = written(links.unionByName(forest(dealt(hot, 1))))
     parts = components(links).select(F.col("node").alias("set_id"), F.col("label").alias("part"))
     hot_sets = wanted.join(large, "label").join(parts, "set_id", "left")
     hot_sets = hot_sets.withColumn("part", F.coalesce("part", "set_id"))
     main = hot_sets.groupBy("label", "part").count().groupBy("label").agg(F.max_by("part", "count").alias("main"))
-    apart = hot_sets.join(main, "label").where("part != main").select("label", "set_id", "n_shingles").checkpoint()
+    apart = written(hot_sets.join(main, "label").where("part != main").select("label", "set_id", "n_shingles"))
     blocks = apart.groupBy("label").agg(
         F.greatest(F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_SETS)).alias("blocks")
     )
