@@ -49,9 +49,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         lambda batches: _describe(batches, width),
         "doc_id long, text_key long, n_shingles long, set_id long",
     ))
-    signatures = docs.select("text").mapInArrow(
+    signatures = written(docs.select("text").mapInArrow(
         lambda batches: _signatures(batches, width, percent), "signature long, set_id long"
-    )
+    ))
     same = signatures.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"))
     same = same.where("a < z").select("signature", "a")
     candidates = components(
