@@ -34,5 +34,22 @@ def test_planted_passages(spark, monkeypatch, rows):
         assert r.first_in == ([r.doc_id % 4] if r.doc_id is not None and 4 <= r.doc_id < 40 else [100] if r.doc_id == 101 else [])
 
 
+def test_copies_that_differ_from_each_other(spark):
+    """Copies of one source, made up for the test: each is similar to the source, but hardly one to another."""
+    rnd = random.Random(8)
+    docs = []
+    for group in range(5):
+        source = [f"w{group}-{k}" for k in range(60)]
+        for copy in range(31):
+            text = list(source)
+            if copy:
+                text[rnd.randrange(5, 55)] = f"changed{copy}"
+            docs.append((len(docs), " ".join(text)))
+    rnd.shuffle(docs)
+    got = remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    # Bands miss a similar pair once in a hundred times.
+    assert 5 <= sum(r.n_removed == 0 for r in got) <= 10
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -17,7 +17,7 @@ three steps, none of which compares all pairs:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     candidates = components(
         signatures.join(same, "signature").select("a", F.col("set_id").alias("b"))
     )
-    links = _links(docs, sets, candidates, width, percent)
+    one = F.min(F.struct("text_key", "doc_id", "n_shingles")).alias("one")
+    wanted = written(
+        candidates.withColumnRenamed("node", "set_id")
+        .join(sets.where("set_id is not null").groupBy("set_id").agg(one), "set_id")
+        .select("label", "set_id", "one.*")
+    )
+    links = similar_links(wanted, lambda rows: _members(docs, rows, width), percent)
     groups = components(links).select(F.col("node").alias("set_id"), "label")
     placed = sets.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
     lowest = placed.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("lowest"))
@@ -146,18 +152,19 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
         )
 
 
-def _links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all sets that are connected by similarity."""
-    one = F.min(F.struct("text_key", "doc_id", "n_shingles")).alias("one")
-    wanted = written(
-        candidates.withColumnRenamed("node", "set_id")
-        .join(sets.where("set_id is not null").groupBy("set_id").agg(one), "set_id")
-        .select("label", "set_id", "one.*")
-    )
+def similar_links(
+    wanted: DataFrame, shingled: Callable[[DataFrame], DataFrame], percent: int, known: DataFrame | None = None
+) -> DataFrame:
+    """Links (a, b) that join all sets of a group of candidates that are connected by similarity.
+
+    `wanted` (label, set_id, n_shingles) lists each group's sets; a set may be in several groups.
+    `shingled` adds to rows of it the sets' sorted hashes as `shingles` (binary).  `known` links are
+    returned too, and spare comparisons.
+    """
     if not _tiles(wanted).where("tiles > 1").isEmpty():
-        wanted = written(_without_lone(wanted, _members(docs, wanted, width), percent))
+        wanted = written(_without_lone(wanted, shingled(wanted), percent))
     sizes = _tiles(wanted)
-    members = _members(docs, wanted, width).join(sizes, "label")
+    members = shingled(wanted).join(sizes, "label")
     forest = lambda rows: rows.groupBy("label", "tile").applyInArrow(
         lambda table: _forest(table, percent), "a long, b long"
     )
@@ -165,7 +172,8 @@ def _links(docs: DataFrame, sets: DataFrame, candidates: DataFrame, width: int,
         "label", F.pmod(F.xxhash64("set_id", F.lit(salt)), "tiles").alias("tile"), "set_id", "shingles",
         F.lit(True).alias("tested"),
     )
-    links = written(forest(dealt(members, 0)))
+    links = forest(dealt(members, 0))
+    links = written(links if known is None else links.unionByName(known))
     large = written(sizes.where("tiles > 1"))
     if large.isEmpty():
         return links

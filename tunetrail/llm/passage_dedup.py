@@ -2,7 +2,7 @@
 
 Sentences are the paragraphs compared, so a passage is found in the middle of a
 longer line too.  MinHash bands bring similar sentences together, exact Jaccard
-similarity confirms them, and connected ones form a group.  All but a group's
+similarity confirms them, each with all others of its bands, and connected ones form a group.  All but a group's
 first sentence are repeats, and runs of repeats that are long enough are cut out.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunetrail.llm.arrays import hash_words, in_steps, mixed, text_bytes, word_places
-from tunetrail.llm.components import components
+from tunetrail.llm.components import components, written
+from tunetrail.llm.jaccard_join import similar_links
 
 WIDTH = 5  #: words of a shingle
 SHORTEST = 8  #: words from which on a sentence is compared; shorter ones go with their neighbours
@@ -86,6 +87,12 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(lists, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.unique(x.values.to_numpy().view(np.uint64)).tobytes() for x in batch.column("shingles")]
+        yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("set_id"), pa.array(sets, pa.binary())], ["label", "set_id", "shingles"])
+
+
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for step in in_steps(batches, "text"):
         found = _sentences(step.column("text"))
@@ -132,8 +139,16 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, percent: int
     both = near.join(shingles, "id").join(shingles.toDF("low", "others"), "low")
     shared = F.size(F.array_intersect("shingles", "others"))
     union = F.size(F.array_union("shingles", "others"))
-    links = both.where(100 * shared >= percent * union).select(F.col("id").alias("a"), F.col("low").alias("b"))
-    groups = components(links).withColumnRenamed("node", "id")
+    compared = written(both.select("id", "low", F.size(F.array_distinct("shingles")).alias("n"), (100 * shared >= percent * union).alias("near")))
+    links = compared.where("near").select(F.col("id").alias("a"), F.col("low").alias("b"))
+    # Sentences that are not similar to the first of their bands may still be similar to the others.
+    unsure = compared.groupBy("low").agg(F.count("*").alias("size"), F.every("near").alias("all")).where("size > 1 and not all")
+    rest = compared.join(unsure, "low", "left_semi").select(F.col("low").alias("label"), F.col("id").alias("set_id"), F.col("n").alias("n_shingles"))
+    packed = lambda rows: (
+        rows.select("label", "set_id").join(shingles.withColumnRenamed("id", "set_id"), "set_id")
+        .select("label", "set_id", "shingles").mapInArrow(_packed, "label long, set_id long, shingles binary")
+    )
+    groups = components(similar_links(written(rest), packed, percent, known=links)).withColumnRenamed("node", "id")
     repeated = pairs.select("id").distinct().join(groups, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     places = (
         texts.mapInArrow(_places, "doc_id long, key long, number long, id long")
