@@ -20,7 +20,7 @@ def test_planted_passages(spark, monkeypatch, rows):
     for k in range(40):
         before, after, passage = text(), text(), passages[k % 4]
         docs.append((k, f"{before} {passage} Ok. {after}\nend"))
-        expected[k] = docs[-1][1] if k < 4 else f"{before} Ok. {after}\nend"
+        expected[k] = docs[-1][1] if k < 4 else f"{before} {after}\nend"
     long = [sentence().rstrip(".!?") for _ in range(8)]
     docs.append((100, " ".join(long)))
     docs.append((101, " ".join([*long[:-1], long[-1].rsplit(" ", 1)[0], "changed"])))
@@ -51,5 +51,19 @@ def test_copies_that_differ_from_each_other(spark):
     assert 5 <= sum(r.n_removed == 0 for r in got) <= 10
 
 
+def test_passages_of_short_sentences(spark):
+    """Verse made up for the test, in other surroundings each time; lines of its own between repeats stay."""
+    rnd = random.Random(9)
+    line = lambda n: " ".join("".join(rnd.choice("abcde") for _ in range(6)) for _ in range(n))
+    verse = "\n".join(line(rnd.randrange(1, 8)) for _ in range(14))
+    mixed = f"{line(3)}.\n{line(5)}.\n{line(12)}.\n{line(6)}.\n{line(4)}."
+    own = [[line(4) for _ in range(9)] for _ in range(6)]
+    texts = ["\n".join([*own[k][:3], verse, *own[k][3:6], mixed, *own[k][6:]]) for k in range(6)]
+    got = remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in got:
+        assert r.text.split() == (" ".join(own[r.doc_id]) if r.doc_id else texts[0]).split()
+        assert r.first_in == ([0] if r.doc_id else [])
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -22,7 +22,7 @@ from tunetrail.llm.components import components, written
 from tunetrail.llm.jaccard_join import similar_links
 
 WIDTH = 5  #: words of a shingle
-SHORTEST = 8  #: words from which on a sentence is compared; shorter ones go with their neighbours
+SHORTEST = 8  #: words from which on a sentence is compared alone; shorter ones with as many words beside them
 #: Bands of two minimums each: of pairs at similarity 0.8, 98 % share a band, at 0.9 over 99.8 %.
 BANDS = 4
 #: Rows up to which a table of sentence ids is sent to every task (under 50 MB).
@@ -37,6 +37,8 @@ class _Sentences(NamedTuple):
     long: np.ndarray  # numbers of those compared
     shingles: np.ndarray  # of these, end to end
     bounds: np.ndarray  # where each one's shingles start
+    short: np.ndarray  # numbers of shorter ones, once for the words before and once for those after
+    beside: np.ndarray  # a hash of each with these words
 
 
 def _sentences(column: pa.Array) -> _Sentences:
@@ -44,7 +46,7 @@ def _sentences(column: pa.Array) -> _Sentences:
     starts, stops = word_places(data, offsets)
     none = np.empty(0, np.int64)
     if not len(starts):
-        return _Sentences(*[none] * 5, np.empty(0, np.uint64), none)
+        return _Sentences(*[none] * 5, np.empty(0, np.uint64), none, none, none)
     text = np.searchsorted(offsets, starts, "right") - 1
     lines = np.cumsum(data == 10)[starts]
     new = np.ones(len(starts), bool)
@@ -59,7 +61,17 @@ def _sentences(column: pa.Array) -> _Sentences:
     whole &= np.repeat(size >= SHORTEST, size)
     long = np.flatnonzero(size >= SHORTEST)
     counts = size[long] - WIDTH + 1
-    return _Sentences(starts[first], stops[last - 1], size, text[first], long, mixed(runs[whole]), np.cumsum(counts) - counts)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(mixed(runs) + np.uint64(1)))])
+    short, beside = [], []
+    for side, (begin, end) in enumerate([(first - SHORTEST, last), (first, last + SHORTEST)]):
+        own = np.flatnonzero((size < SHORTEST) & (begin >= 0) & (end <= len(starts)))
+        own = own[text[begin[own]] == text[end[own] - 1]]
+        short.append(own)
+        beside.append(mixed(sums[end[own] - WIDTH + 1] - sums[begin[own]] + np.uint64(side)).view(np.int64))
+    return _Sentences(
+        starts[first], stops[last - 1], size, text[first], long, mixed(runs[whole]), np.cumsum(counts) - counts,
+        np.concatenate(short), np.concatenate(beside),
+    )
 
 
 def _ids(found: _Sentences) -> np.ndarray:
@@ -76,6 +88,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low = [np.minimum.reduceat(mixed(found.shingles ^ mixed(np.array([k], np.uint64))), found.bounds)[at] for k in (2 * band + 1, 2 * band + 2)]
             key = mixed(low[0] * np.uint64(3) + low[1] + np.uint64(band))
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(ids), pa.array(n)], ["band", "id", "n"])
+        ids, n = np.unique(found.beside, return_counts=True)  # only equal ones meet
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array(n)], ["band", "id", "n"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,10 +110,11 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for step in in_steps(batches, "text"):
         found = _sentences(step.column("text"))
-        text = found.text[found.long]
-        number = found.long - np.searchsorted(found.text, text)
+        sentence = np.concatenate([found.long, found.short])
+        text = found.text[sentence]
+        number = sentence - np.searchsorted(found.text, text)
         yield pa.RecordBatch.from_arrays(
-            [step.column("doc_id").take(pa.array(text)), step.column("key").take(pa.array(text)), pa.array(number), pa.array(_ids(found))],
+            [step.column("doc_id").take(pa.array(text)), step.column("key").take(pa.array(text)), pa.array(number), pa.array(np.concatenate([_ids(found), found.beside]))],
             ["doc_id", "key", "number", "id"],
         )
 
@@ -116,8 +131,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, percent: int
     A passage is a run of sentences that each have a similar one (Jaccard similarity of five-word
     shingles of `percent` or more, or linked through such) earlier: in a document
     of smaller doc_id, of equal ones by the text's hash, or earlier in the text.  Sentences of fewer
-    than `SHORTEST` words count if they stand between two such.  Runs of at
-    least `min_words` words go.  first_in lists the doc_ids that keep the first copies.
+    than `SHORTEST` words have one if an equal sentence is earlier with the same `SHORTEST` words
+    before or after it; others of them, up to that many words in a row, count if they stand
+    between two repeats.  Runs of at least `min_words` words go.  first_in lists the doc_ids that keep the first copies.
     Null and empty texts stay.  Rows that repeat doc_id and text are one document and
     get one result.  Other columns pass through.
     """
@@ -173,18 +189,24 @@ def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Recor
         texts, removed, sources = step.column("text").to_pylist(), [0] * len(step), [[] for _ in range(len(step))]
         for k, repeats in enumerate(step.column("repeats").to_pylist()):
             if repeats:
-                texts[k], removed[k], sources[k] = _without(texts[k], {r["number"]: r["doc"] for r in repeats}, min_words)
+                texts[k], removed[k], sources[k] = _without(texts[k], _sources(repeats), min_words)
         yield pa.RecordBatch.from_arrays(
             [step.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64()), pa.array(sources, pa.list_(pa.int64()))],
             ["row", "text", "n_removed", "first_in"],
         )
 
 
+def _sources(repeats: list[dict]) -> dict[int, int | None]:
+    """The smallest doc_id, null first, that holds each repeated sentence."""
+    ordered = sorted(repeats, key=lambda r: (r["doc"] is not None, r["doc"] or 0), reverse=True)
+    return {r["number"]: r["doc"] for r in ordered}
+
+
 def _without(text: str, repeats: dict[int, int], min_words: int) -> tuple[str, int, list[int]]:
     found, data = _sentences(pa.array([text])), text.encode()
     runs: list[list[int]] = []
     for number in sorted(repeats):
-        if runs and (found.words[runs[-1][-1] + 1 : number] < SHORTEST).all():
+        if runs and found.words[runs[-1][-1] + 1 : number].sum() < SHORTEST:
             runs[-1].append(number)
         else:
             runs.append([number])
