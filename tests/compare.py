@@ -7,6 +7,18 @@ import decimal
 import math
 from typing import Any
 
+import duckdb
+
+TABLES = ("audio_history", "export_archives", "history_members")
+
+
+def duck_for(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the tables of a folder as views."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
+    return con
+
 
 def canon(value: Any) -> Any:
     """A hashable, engine-neutral form of one cell."""

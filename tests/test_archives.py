@@ -97,11 +97,43 @@ def test_archive_without_audio_members_gives_no_rows(spark):
 
 
 # Deliberately corrupted member texts, made up for the test.
-@pytest.mark.parametrize("body", ['[{"ts": "2024-01-01T00:00:00Z", "ms_played": 5', '{"ms_played": 5}', 'nonsense'])
+MALFORMED = [
+    '[{"ts": "2024-01-01T00:00:00Z", "ms_played": 5',
+    '{"ms_played": 5}',
+    "nonsense",
+    "",
+    "null",
+    "[{'ms_played': 5}]",
+    '[{"ms_played": NaN}]',
+    '[{"ms_played": 5}] and more',
+    '[{"ms_played": 5}],"r":[]',
+    '[{"ms_played": 5}],"x":1',
+    '[{"ms_played": 5}],[]',
+    '[{"ms_played": 5}]],"r":[[]',
+    '[]] and more [',
+]
+
+
+@pytest.mark.parametrize("body", MALFORMED)
 def test_malformed_member_fails_the_job(spark, body):
     blob = make_zip({f"{FOLDER}/Streaming_History_Audio_2024_0.json": body})
     with pytest.raises((PySparkException, Py4JJavaError)):
         ingest_archives(archives_frame(spark, [blob])).collect()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        member_inventory(archives_frame(spark, [blob])).collect()
+
+
+@pytest.mark.parametrize("body", MALFORMED)
+def test_malformed_unpacked_member_fails_the_job(spark, body):
+    rows = [(f"u/{FOLDER}/Streaming_History_Audio_2020_0.json", 1, body)]
+    members = spark.createDataFrame(rows, "member_path string, account_id long, body string")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        ingest_members(members).collect()
+
+
+def test_white_space_around_the_array_is_sound(spark):
+    blob = make_zip({f"{FOLDER}/Streaming_History_Audio_2024_0.json": "\n [" + json.dumps(record(1)) + " ] \n"})
+    assert [r.ms_played for r in ingest_archives(archives_frame(spark, [blob])).collect()] == [100001]
 
 
 def brute_force(blob: bytes, path: str) -> list:

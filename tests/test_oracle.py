@@ -7,8 +7,7 @@ repeated keys.
 
 import pytest
 
-from compare import duck_rows, first_difference, spark_rows
-from conftest import duck_for
+from compare import duck_for, duck_rows, first_difference, spark_rows
 from tunetrail.plans import cleaning, ingest, listener, platform, steps
 
 MODULES = (cleaning, ingest, listener, platform, steps)

@@ -6,7 +6,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from compare import first_difference, spark_rows
+from compare import duck_for, duck_rows, first_difference, spark_rows
 from test_archives import ARCHIVE_SCHEMA, FOLDER, make_zip, record
 from tunetrail.operators import metrics
 from tunetrail.plans import listener, refresh
@@ -88,8 +88,6 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
 @pytest.mark.parametrize("name", ["odd", "sf0.1"])
 def test_unified_history_table_and_member_parts_match_sql(spark, data_dir, name):
-    from compare import duck_rows
-    from conftest import duck_for
     from tunetrail.plans.ingest import INGEST_UNPACKED_MEMBERS_SQL, RAW_OUT
 
     tables = f"{data_dir}/{name}"
@@ -109,3 +107,20 @@ def test_unified_history_table_and_member_parts_match_sql(spark, data_dir, name)
         read_audio_history(spark, tables), read_export_archives(spark, tables), read_history_members(spark, tables)
     ).where(F.col("source") != "export_archives")
     assert spark_rows(unified) == duck_rows(con, sql)
+
+
+def test_chosen_archives_cross_one_shuffle(spark, data_dir):
+    """Even where the list of chosen archives is too long to broadcast."""
+    from tunetrail.sources.archives import ingest_archives
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        chosen = newest_archives(read_export_archives(spark, f"{data_dir}/sf0.001"))
+        plan = ingest_archives(chosen, carry=("account_id",))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("Exchange hashpartitioning(archive_path") == 2  # contents, and the list of chosen paths

@@ -42,6 +42,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 AUDIO_MEMBER_PREFIX = "Spotify Extended Streaming History/Streaming_History_Audio_"
 AUDIO_MEMBER_SUFFIX = ".json"
 
+# Export files are plain JSON, without the extensions that Spark reads by default.
+JSON_RULES = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 MEMBER_FIELDS = [
     T.StructField("member_name", T.StringType(), False),
     T.StructField("selected", T.BooleanType(), False),
@@ -103,10 +106,11 @@ def archive_members(
     """
     carry = list(carry)
     source = archives.select(*carry, content_col)
-    if carry:
+    if "archive_path" in archives.columns:
         # Spread archives over all tasks: a table of archives may sit in a
-        # few files, and unpacking is the costly step.
-        source = source.repartition(*carry)
+        # few files, and unpacking is the costly step.  Archives are chosen by
+        # joins on their path, whose shuffle, where there is one, then serves here too.
+        source = archives.repartition("archive_path").select(*carry, content_col)
     carried_fields = [source.schema[c] for c in carry]
     spark_schema = T.StructType([*carried_fields, *MEMBER_FIELDS])
     arrow_schema = to_arrow_schema(spark_schema)
@@ -142,17 +146,29 @@ def parse_ts(text: Column) -> Column:
     return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(unread.cast("timestamp_ntz"))
 
 
+def is_one_value(body: Column) -> Column:
+    """Whether text that starts as JSON holds one value and nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
+def _framed(body: Column) -> Column:
+    return F.concat(F.lit('{"r":'), body, F.lit(',"ok":true}'))
+
+
+def _frame(record: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField("r", T.ArrayType(record)), T.StructField("ok", T.BooleanType())])
+
+
 def member_records(body: Column, record: T.StructType = RAW_JSON_RECORD) -> Column:
     """A member's records; a body that is anything but one JSON array fails the job.
 
     The parser stops at the end of a first value and would drop what follows.
     So the body is read as a field of an object with another field after it,
-    which is only found if the body is one complete value.
+    which is only found if the body ends where its array does.  A body may still
+    bring fields of its own to that object; in an array such text is no JSON.
     """
-    fields = T.StructType([T.StructField("r", T.ArrayType(record)), T.StructField("ok", T.BooleanType())])
-    text = F.concat(F.lit('{"r":'), json_array_body(body), F.lit(',"ok":true}'))
-    parsed = F.from_json(text, fields, {"mode": "FAILFAST"})
-    return F.when(parsed["ok"], parsed["r"]).otherwise(
+    parsed = F.from_json(_framed(json_array_body(body)), _frame(record), {**JSON_RULES, "mode": "FAILFAST"})
+    return F.when(parsed["ok"] & is_one_value(body), parsed["r"]).otherwise(
         F.raise_error(F.lit("history member is not one JSON array")).cast(T.ArrayType(record))
     )
 
