@@ -8,9 +8,9 @@ repeated keys.
 import pytest
 
 from compare import duck_for, duck_rows, first_difference, spark_rows
-from tunetrail.plans import cleaning, ingest, listener, platform, steps
+from tunetrail.plans import cleaning, habits, ingest, listener, platform, steps
 
-MODULES = (cleaning, ingest, listener, platform, steps)
+MODULES = (cleaning, habits, ingest, listener, platform, steps)
 CASES = [
     (module, name.lower()[: -len("_sql")])
     for module in MODULES

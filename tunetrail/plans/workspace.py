@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +32,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared folder."""
     return f"{shared_dir(spark)}/tunetrail/{job}/{uuid.uuid4().hex}"
+
+
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """Write a table to a fresh folder and read it again.
+
+    Unlike a checkpoint, whose size estimate is the product of all joins before it
+    and so gains digits with every step, a written table has its true size.
+    """
+    path = new_run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -134,6 +134,12 @@ def json_array_body(body: Column) -> Column:
     )
 
 
+def parse_ts_or_null(text: Column) -> Column:
+    """As `parse_ts`, but null for text that is not exactly of this form."""
+    form = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$")
+    return F.when(form, F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz"))
+
+
 def parse_ts(text: Column) -> Column:
     """ISO-8601 UTC text (`2024-03-01T12:00:00Z`) to a zone-less timestamp.
 
@@ -173,6 +179,13 @@ def member_records(body: Column, record: T.StructType = RAW_JSON_RECORD) -> Colu
     )
 
 
+def parsed_or_corrupt(body: Column, record: T.StructType = RAW_JSON_RECORD) -> Column:
+    """A member's records, or null where `member_records` would fail the job."""
+    frame = _frame(record).add("corrupt", T.StringType())
+    parsed = F.from_json(_framed(body), frame, {**JSON_RULES, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt"})
+    return F.when(body.rlike(r"^\s*\[") & is_one_value(body) & parsed["corrupt"].isNull(), parsed["r"])
+
+
 def parse_members(members: DataFrame, body_col: str = "body", carry: Sequence[str] = ()) -> DataFrame:
     """Explode member bodies (JSON arrays) into raw records.
 
