@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes that one step of a task handles at a time; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -61,12 +61,13 @@ def _powers(base: np.uint64, n: int, kept: dict = {}) -> np.ndarray:
     return kept[base][:n]
 
 
-def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_places(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of texts laid end to end starts and stops.
 
-    Words are what lies between white space (space and U+0009 to U+000D).
+    Words are what lies between bytes that `gaps` marks; by default white space
+    (space and U+0009 to U+000D).
     """
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    inside = np.concatenate([[False], ~gaps[data], [False]])
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     heads = offsets[:-1][offsets[:-1] < len(data)]
@@ -76,12 +77,12 @@ def word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = _SPACE) -> np.ndarray:
     """A 64-bit hash of each word, with A-Z as a-z."""
     if not len(starts):
         return np.empty(0, np.uint64)
     value = _BYTE[_LOWER[data]]
-    value[_SPACE[data]] = 0
+    value[gaps[data]] = 0
     value *= _powers(_BASE, len(data))
     return mixed(np.add.reduceat(value, starts) * _powers(_INVERSE, len(data))[starts])
 

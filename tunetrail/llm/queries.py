@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetrail.llm import bpe, language, licenses, toxicity
+from tunetrail.llm.collocations import collocations
 from tunetrail.llm.decontaminate import find_benchmark
 from tunetrail.llm.jaccard_join import similar_groups
 from tunetrail.llm.line_dedup import remove_repeated_lines
@@ -126,3 +127,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(spark.read.parquet(f"{tables_dir}/documents.parquet"))
