@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunetrail.llm import bpe, language, licenses, toxicity
 from tunetrail.llm.collocations import collocations
 from tunetrail.llm.decontaminate import find_benchmark
+from tunetrail.llm.html_text import extract_text
 from tunetrail.llm.jaccard_join import similar_groups
 from tunetrail.llm.line_dedup import remove_repeated_lines
 from tunetrail.llm.passage_dedup import remove_repeated_passages
@@ -132,3 +133,9 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return collocations(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
