@@ -38,3 +38,10 @@ def test_nulls_repeats_and_no_rows(spark):
     got = sorted(map(tuple, remove_repeated_lines(docs).collect()), key=str)
     assert got == sorted([(None, text, 0), (1, None, 0), (1, None, 0), (2, "", 4), (2, "", 4), (3, "", 0), (4, "x", 4)], key=str)
     assert remove_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_long_white_space_and_clashing_columns(spark):
+    text = "one\n" + " " * 80_000 + "two" + "\t" * 80_000 + "x\nthree"
+    docs = spark.createDataFrame([(1, text, 5, 6), (2, text, 5, 6)], "doc_id long, text string, _cut int, _key int")
+    got = sorted(remove_repeated_lines(docs).collect(), key=lambda r: r.doc_id)
+    assert [(r.text, r._cut, r._key, r.n_removed) for r in got] == [(text, 5, 6, 0), ("", 5, 6, 3)]

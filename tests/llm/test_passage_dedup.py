@@ -67,3 +67,9 @@ def test_passages_of_short_sentences(spark):
 
 def test_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+@pytest.mark.parametrize("texts", [["a b"], ["", "two words", None], ["one"], ["one two three four"], [None], []])
+def test_tables_of_very_short_texts(spark, texts):
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.text, r.n_removed) for r in remove_repeated_passages(docs).collect()) == [(k, t, 0) for k, t in enumerate(texts)]

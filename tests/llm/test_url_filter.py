@@ -43,3 +43,17 @@ def test_cascade_is_exact_on_its_universe(spark):
     got = universe.select("key", F.get(contains(cascade, F.array("key")), F.lit(0)).alias("inside")).collect()
     assert {r.key for r in got if r.inside} == listed - {"elsewhere"}
     assert build_cascade([], universe) == []
+
+
+def test_urls_without_a_rule_are_allowed_by_lists_of_any_length(spark):
+    urls = [(k, f"https://h{k}.example/{k}") for k in range(40)] + [(40, None)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    for n in (1, 50, 200, 431, 800):
+        judged = judge_urls(pages, [Rule.of(f"blocked{k}.test/", blocks=True) for k in range(n)]).collect()
+        assert {(r.rule, r.verdict) for r in judged} == {(None, "allow")}
+
+
+def test_columns_of_any_name_pass(spark):
+    pages = spark.createDataFrame([("http://a.b.net/", 1, 2, 3)], "url string, _keys int, keys int, _0 int")
+    (got,) = judge_urls(pages, RULES).collect()
+    assert (got.url, got._keys, got["keys"], got._0, got.verdict) == ("http://a.b.net/", 1, 2, 3, "block")

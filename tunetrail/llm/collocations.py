@@ -3,10 +3,10 @@
 Phrases are counted with weighted automata.  The words that follow each place of a
 text, up to the longest phrase, are a path; sorted paths that share their first words
 share states, and a state's weight, the number of paths through it, is how often its
-phrase occurs.  Tasks build such an automaton from their own sorted paths and
-send only distinct ones.  Its states are then dealt out by ranges of prefixes, where the
-automata of all tasks unite and weights add up.  Looking up a phrase's parts is
-one more pass through the united automaton.
+phrase occurs.  Tasks build such an automaton from their own sorted paths and cut it
+at the same prefixes.  For each range of prefixes, the pieces of all tasks unite and
+their weights add up.  Looking up a phrase's parts is one more pass through the united
+automaton.
 
 Words are known by a hash of the word and its language, so one automaton serves all
 languages.  No phrase is frequent unless its words and neighbouring pairs
@@ -16,7 +16,7 @@ tables of fixed size, which may let rare ones through but never stop a frequent
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.llm.arrays import hash_words, in_steps, mixed, text_bytes, word_places
+from tunetrail.llm.bits import bit_table, listed
 from tunetrail.plans.workspace import written
 
 LONGEST = 5
@@ -54,20 +55,24 @@ def collocations(
     Result: lang, rank, phrase, a, l, r, n, score, by score, then a (both falling), then phrase.
     A null lang is `und`; null texts have no words; repeated rows count each time.
 
-    Every task holds two tables of `table_bits` bits (a power of two), and collects
-    `held_paths` paths before it sorts and sends them.  Neither changes the result.
+    Every task holds two tables of `table_bits` bits (a power of two), and about
+    `held_paths` paths at a time; the ranges have as many, and each needs 40 bytes in
+    every task.  Neither number changes the result.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     words = docs.mapInArrow(_count_words, "lang string, word string, h long, a long")
     words = written(words.groupBy("lang", "word", "h").agg(F.sum("a").alias("a")), "collocations")
     sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))
     common = words.where(F.col("a") >= min_count)
-    word_bits = _bit_table(common.select("h"), table_bits)
-    pairs = docs.mapInArrow(lambda batches: _count_pairs(batches, word_bits, held_paths), "h long, a long").groupBy("h").agg(F.sum("a").alias("a"))
-    pair_bits = _bit_table(pairs.where(F.col("a") >= min_count).select("h"), table_bits)
-    paths = docs.mapInArrow(lambda batches: _paths(batches, word_bits, pair_bits, held_paths), f"{_PATH_ROW}, a long")
-    united = paths.repartitionByRange(*_PATH).sortWithinPartitions(*_PATH)
-    states = united.mapInArrow(lambda batches: _states(batches, min_count), f"{_PATH_ROW}, a long")
+    word_bits = bit_table(common.select("h"), table_bits)
+    pairs = docs.mapInArrow(lambda batches: _count_pairs(batches, word_bits, held_paths), "h long, a long")
+    frequent_pairs = written(pairs.groupBy("h").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count), "collocations")
+    pair_bits = bit_table(frequent_pairs.select("h"), table_bits)
+    paths = lambda batches: _paths(batches, word_bits, pair_bits, held_paths)
+    n_paths = frequent_pairs.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]
+    ranges = _ranges(docs, paths, n_paths, held_paths)
+    pieces = docs.mapInArrow(lambda batches: _pieces(paths(batches), ranges), "range long, piece binary")
+    states = pieces.groupBy("range").applyInArrow(lambda table: _united(table, min_count), f"{_PATH_ROW}, a long")
     path = F.filter(F.array(*_PATH), lambda w: w != 0).alias("path")
     phrases = states.groupBy(*_PATH).agg(F.sum("a").alias("a")).where(F.col("a") >= min_count).select(path, "a")
     phrases = written(phrases.unionByName(common.select(F.array("h").alias("path"), "a")), "collocations")
@@ -115,21 +120,6 @@ def _spelled(found: DataFrame, words: DataFrame) -> DataFrame:
     return spelled.select(*others, F.array_join("words.word", " ").alias("phrase"))
 
 
-def _bit_table(keys: DataFrame, size: int) -> np.ndarray:
-    """A table with a bit set for each key (h: long); keys that share a bit are taken for each other."""
-    slot = F.pmod("h", F.lit(size))
-    bit = F.expr("shiftleft(1L, cast(pmod(h, 64) as int))")
-    rows = keys.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table = np.zeros(size // 64, np.int64)
-    table[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return table.view(np.uint8)
-
-
-def _listed(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys & np.uint64(8 * len(table) - 1)
-    return (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 != 0
-
-
 def _words(step: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Lower-case bytes of all texts, starts, ends and hashes of their words, and which go on in the same piece."""
     data, offsets = text_bytes(step.column("text"))
@@ -169,7 +159,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], word_bits: np.ndarray, size:
     def keys() -> Iterator[np.ndarray]:
         for step in in_steps(batches, "text"):
             *_, hashes, goes_on = _words(step)
-            common = _listed(word_bits, hashes)
+            common = listed(word_bits, hashes)
             yield _pairs(hashes)[(goes_on & common)[:-1] & common[1:]]
 
     for held in _gathered(keys(), size):
@@ -191,14 +181,14 @@ def _gathered(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 def _paths(
     batches: Iterator[pa.RecordBatch], word_bits: np.ndarray, pair_bits: np.ndarray, size: int
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct paths of a task, sorted, with their counts; a path that ends early is filled up with zeros."""
 
     def paths() -> Iterator[np.ndarray]:
         for step in in_steps(batches, "text"):
             *_, hashes, goes_on = _words(step)
-            common = _listed(word_bits, hashes)
-            goes_on[:-1] &= common[:-1] & common[1:] & _listed(pair_bits, _pairs(hashes))
+            common = listed(word_bits, hashes)
+            goes_on[:-1] &= common[:-1] & common[1:] & listed(pair_bits, _pairs(hashes))
             at = np.flatnonzero(goes_on)
             found = np.zeros((len(at), LONGEST), np.uint64)
             found[:, 0], open_ = hashes[at], np.ones(len(at), bool)
@@ -209,40 +199,72 @@ def _paths(
             yield found
 
     for held in _gathered(paths(), size):
-        held = held[np.lexsort(held.view(np.int64).T[::-1])]
-        new = np.ones(len(held), bool)
-        new[1:] = (held[1:] != held[:-1]).any(axis=1)
-        first = np.flatnonzero(new)
-        counts = np.diff(np.append(first, len(held)))
-        yield _rows(held[first].view(np.int64), counts)
+        yield _summed(held, np.ones(len(held), np.int64))
+
+
+def _summed(paths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort paths and add up the counts of equal ones."""
+    if not len(paths):
+        return paths, counts
+    order = np.lexsort(paths.T[::-1])
+    paths, counts = paths[order], counts[order]
+    first = np.flatnonzero(np.append(True, (paths[1:] != paths[:-1]).any(axis=1)))
+    return paths[first], np.add.reduceat(counts, first)
 
 
-def _rows(paths: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*(pa.array(np.ascontiguousarray(w)) for w in paths.T), pa.array(counts.astype(np.int64))], [*_PATH, "a"])
+def _sort_keys(paths: np.ndarray) -> np.ndarray:
+    """Paths as byte strings of the same order."""
+    return np.ascontiguousarray(paths.astype(">u8")).view(f"S{8 * LONGEST}").ravel()
 
 
-def _states(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """The states of two words and more of the automaton that sorted paths make, with their weights.
+def _ranges(docs: DataFrame, paths: Callable, n_paths: int, size: int, sampled: int = 50) -> np.ndarray:
+    """Paths that cut all of them into ranges of about `size`, from a sample of `sampled` paths for each range."""
+    n_ranges = -(-n_paths // size)
+    if n_ranges < 2:
+        return np.empty(0, f"S{8 * LONGEST}")
+    share = min(1.0, sampled * n_ranges / n_paths)
 
-    A state at the edge of a batch may go on in the next one, so its weight is sent as a
-    part.  Of the others, rare ones are left out.
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, _ in paths(batches):
+            chosen = mixed(found.sum(axis=1)) <= np.uint64(share * (2**64 - 2**11))
+            yield pa.RecordBatch.from_arrays([pa.array(_sort_keys(found[chosen]).tolist(), pa.binary())], ["path"])
+
+    keys = docs.mapInArrow(some, "path binary").toPandas()["path"].to_numpy()
+    keys = np.sort(keys.astype(f"S{8 * LONGEST}"))
+    return np.unique(keys[np.linspace(0, len(keys), n_ranges, endpoint=False, dtype=int)[1:]]) if len(keys) else keys
+
+
+def _pieces(paths: Iterator[tuple[np.ndarray, np.ndarray]], ranges: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut a task's automata at the ends of the ranges.  Words stand by place, so equal beginnings pack well."""
+    for found, counts in paths:
+        place = np.searchsorted(ranges, _sort_keys(found), "right")
+        number, first = np.unique(place, return_index=True)
+        rows = np.column_stack([found, counts.astype(np.uint64)])
+        pieces = [piece.tobytes("F") for piece in np.split(rows, first[1:])][: len(number)]
+        yield pa.RecordBatch.from_arrays([pa.array(number, pa.int64()), pa.array(pieces, pa.binary())], ["range", "piece"])
+
+
+def _united(table: pa.Table, min_count: int) -> pa.Table:
+    """The states of two words and more of the automaton of a range, with their weights.
+
+    The first and the last state of each length may go on in the next range, so their
+    weights are sent as parts.  Of the others, rare ones are left out.
     """
-    for batch in batches:
-        if not len(batch):
-            continue
-        paths = np.stack([batch.column(w).to_numpy() for w in _PATH], axis=1)
-        counts = batch.column("a").to_numpy()
-        new, found, weights = np.arange(len(paths)) == 0, [], []
-        new[1:] |= paths[1:, 0] != paths[:-1, 0]
-        for size in range(2, LONGEST + 1):
-            new[1:] |= paths[1:, size - 1] != paths[:-1, size - 1]
-            first = np.flatnonzero(new)
-            weight = np.add.reduceat(counts, first)
-            keep = weight >= min_count
-            keep[[0, -1]] = True
-            keep &= paths[first, size - 1] != 0
-            state = paths[first[keep]]
-            state[:, size:] = 0
-            found.append(state)
-            weights.append(weight[keep])
-        yield _rows(np.concatenate(found), np.concatenate(weights))
+    pieces = [np.frombuffer(p, np.uint64).reshape(LONGEST + 1, -1) for p in table.column("piece").to_pylist()]
+    rows = np.concatenate(pieces, axis=1).T
+    paths, counts = _summed(rows[:, :LONGEST], rows[:, LONGEST].astype(np.int64))
+    new, found, weights = np.zeros(len(paths), bool), [], []
+    new[0] = True
+    for size in range(1, LONGEST + 1):
+        new[1:] |= paths[1:, size - 1] != paths[:-1, size - 1]
+        first = np.flatnonzero(new)
+        weight = np.add.reduceat(counts, first)
+        keep = weight >= min_count
+        keep[[0, -1]] = True
+        keep &= (paths[first, size - 1] != 0) & (size > 1)
+        state = paths[first[keep]]
+        state[:, size:] = 0
+        found.append(state)
+        weights.append(weight[keep])
+    states = np.concatenate(found).view(np.int64)
+    return pa.table([*(pa.array(np.ascontiguousarray(w)) for w in states.T), pa.array(np.concatenate(weights))], [*_PATH, "a"])

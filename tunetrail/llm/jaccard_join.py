@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetrail.llm.arrays import in_steps, mixed, shingle_hashes, word_hashes
-from tunetrail.llm.components import components, written
+from tunetrail.llm.bits import bit_table, may_be_listed
+from tunetrail.operators.components import components
+from tunetrail.plans.workspace import written
 
 #: Shingles and sets that one tile holds at most, unless a single set is larger.
 TILE_SHINGLES, TILE_SETS = 4_000_000, 4096
@@ -42,16 +44,29 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nothing.  Rows that repeat a doc_id are judged each by its own text.  Other
     columns of `docs` are ignored.
     """
+    return _placed(docs, width, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def later_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The (doc_id, text_key) of all texts but one of each group that `similar_groups` finds.
+
+    text_key is xxhash64 of the text.  The one left out has the smallest doc_id, then hash; null
+    doc_ids come last.
+    """
+    return _placed(docs, width, percent).where("not is_first").select("doc_id", "text_key").distinct()
+
+
+def _placed(docs: DataFrame, width: int, percent: int) -> DataFrame:
     if not 67 <= percent <= 100:
         raise ValueError("percent must be from 67 to 100")
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sets = written(docs.mapInArrow(
         lambda batches: _describe(batches, width),
         "doc_id long, text_key long, n_shingles long, set_id long",
-    ))
+    ), "corpus")
     signatures = written(docs.select("text").mapInArrow(
         lambda batches: _signatures(batches, width, percent), "signature long, set_id long"
-    ))
+    ), "corpus")
     same = signatures.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"))
     same = same.where("a < z").select("signature", "a")
     candidates = components(
@@ -61,14 +76,16 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     wanted = written(
         candidates.withColumnRenamed("node", "set_id")
         .join(sets.where("set_id is not null").groupBy("set_id").agg(one), "set_id")
-        .select("label", "set_id", "one.*")
+        .select("label", "set_id", "one.*"), "corpus"
     )
     links = similar_links(wanted, lambda rows: _members(docs, rows, width), percent)
     groups = components(links).select(F.col("node").alias("set_id"), "label")
     placed = sets.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-    lowest = placed.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("lowest"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    lowest = placed.where("label is not null").groupBy("label").agg(F.min(order).alias("lowest"))
     return placed.join(lowest, "label", "left").select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("lowest.doc_id", "doc_id").alias("component_id"),
+        "text_key", F.coalesce(order == F.col("lowest"), F.lit(True)).alias("is_first"),
     )
 
 
@@ -162,7 +179,7 @@ def similar_links(
     returned too, and spare comparisons.
     """
     if not _tiles(wanted).where("tiles > 1").isEmpty():
-        wanted = written(_without_lone(wanted, shingled(wanted), percent))
+        wanted = written(_without_lone(wanted, shingled(wanted), percent), "corpus")
     sizes = _tiles(wanted)
     members = shingled(wanted).join(sizes, "label")
     forest = lambda rows: rows.groupBy("label", "tile").applyInArrow(
@@ -173,19 +190,19 @@ def similar_links(
         F.lit(True).alias("tested"),
     )
     links = forest(dealt(members, 0))
-    links = written(links if known is None else links.unionByName(known))
-    large = written(sizes.where("tiles > 1"))
+    links = written(links if known is None else links.unionByName(known), "corpus")
+    large = written(sizes.where("tiles > 1"), "corpus")
     if large.isEmpty():
         return links
     # A large group of true copies grows together when it is dealt twice; what is then
     # still apart from its group's largest part meets all tiles of the group.
     hot = members.join(large.select("label"), "label", "left_semi")
-    links = written(links.unionByName(forest(dealt(hot, 1))))
+    links = written(links.unionByName(forest(dealt(hot, 1))), "corpus")
     parts = components(links).select(F.col("node").alias("set_id"), F.col("label").alias("part"))
     hot_sets = wanted.join(large, "label").join(parts, "set_id", "left")
     hot_sets = hot_sets.withColumn("part", F.coalesce("part", "set_id"))
     main = hot_sets.groupBy("label", "part").count().groupBy("label").agg(F.max_by("part", "count").alias("main"))
-    apart = written(hot_sets.join(main, "label").where("part != main").select("label", "set_id", "n_shingles"))
+    apart = written(hot_sets.join(main, "label").where("part != main").select("label", "set_id", "n_shingles"), "corpus")
     blocks = apart.groupBy("label").agg(
         F.greatest(F.ceil(F.sum("n_shingles") / TILE_SHINGLES), F.ceil(F.count("*") / TILE_SETS)).alias("blocks")
     )
@@ -214,8 +231,11 @@ def _tiles(wanted: DataFrame) -> DataFrame:
 def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The shingles of each candidate, from one text that has them."""
     texts = wanted.select("label", "text_key", F.col("doc_id").alias("key")).distinct()
+    # Texts that no candidate needs stay where they are, even if the list of candidates is too long for every task.
+    needed = bit_table(texts.select(F.xxhash64("text_key", "key").alias("h")))
+    held = docs.where(may_be_listed(needed, F.xxhash64("text_key", F.col("doc_id").cast("long"))))
     return (
-        docs.join(texts, (docs.text_key == texts.text_key) & docs.doc_id.eqNullSafe(texts.key))
+        held.join(texts, (held.text_key == texts.text_key) & held.doc_id.eqNullSafe(texts.key))
         .select("label", "text")
         .mapInArrow(lambda batches: _shingled(batches, width), "label long, set_id long, shingles binary")
     )

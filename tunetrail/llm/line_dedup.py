@@ -22,7 +22,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     key, lines = F.xxhash64("text"), F.split("text", "\n", -1)
     rows = docs.select("doc_id", key.alias("key"), lines.alias("lines")).where(F.size("lines") >= window)
-    trimmed = F.transform("lines", lambda line: F.regexp_replace(line, r"^\s+|\s+$", ""))
+    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")))
     windows = (
         rows.select("doc_id", "key", trimmed.alias("lines"))
         .select("doc_id", "key", F.posexplode(_runs(F.col("lines"), window)).alias("at", "run"))
@@ -43,15 +43,15 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_doc"), F.col("key").alias("_key"))
         .agg(F.collect_set("line").alias("_cut"))
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cut"))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("c._cut"))
+    text = F.when(F.col("c._cut").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
     )
     joined = docs.alias("d").join(
         covered.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c._doc")) & (key == F.col("c._key")), "left"
     )
     others = [text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c != "n_removed"]
-    return joined.select(*others, F.coalesce(F.size("_cut"), F.lit(0)).cast("long").alias("n_removed"))
+    return joined.select(*others, F.coalesce(F.size("c._cut"), F.lit(0)).cast("long").alias("n_removed"))
 
 
 def _runs(lines: Column, window: int) -> Column:

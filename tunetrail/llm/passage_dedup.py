@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunetrail.llm.arrays import hash_words, in_steps, mixed, text_bytes, word_places
-from tunetrail.llm.components import components, written
 from tunetrail.llm.jaccard_join import similar_links
+from tunetrail.operators.components import components
+from tunetrail.plans.workspace import written
 
 WIDTH = 5  #: words of a shingle
 SHORTEST = 8  #: words from which on a sentence is compared alone; shorter ones with as many words beside them
@@ -55,7 +56,7 @@ def _sentences(column: pa.Array) -> _Sentences:
     last = np.concatenate([first[1:], [len(starts)]])
     size = last - first
     words, runs = hash_words(data, starts), np.zeros(len(starts), np.uint64)
-    for k in range(WIDTH):
+    for k in range(min(WIDTH, len(runs))):
         runs[: len(runs) - k] = runs[: len(runs) - k] * np.uint64(0x9E3779B97F4A7C15) + words[k:]
     whole = np.repeat(last, size) - np.arange(len(starts)) >= WIDTH
     whole &= np.repeat(size >= SHORTEST, size)
@@ -155,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, percent: int
     both = near.join(shingles, "id").join(shingles.toDF("low", "others"), "low")
     shared = F.size(F.array_intersect("shingles", "others"))
     union = F.size(F.array_union("shingles", "others"))
-    compared = written(both.select("id", "low", F.size(F.array_distinct("shingles")).alias("n"), (100 * shared >= percent * union).alias("near")))
+    compared = written(both.select("id", "low", F.size(F.array_distinct("shingles")).alias("n"), (100 * shared >= percent * union).alias("near")), "corpus")
     links = compared.where("near").select(F.col("id").alias("a"), F.col("low").alias("b"))
     # Sentences that are not similar to the first of their bands may still be similar to the others.
     unsure = compared.groupBy("low").agg(F.count("*").alias("size"), F.every("near").alias("all")).where("size > 1 and not all")
@@ -164,7 +165,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 25, percent: int
         rows.select("label", "set_id").join(shingles.withColumnRenamed("id", "set_id"), "set_id")
         .select("label", "set_id", "shingles").mapInArrow(_packed, "label long, set_id long, shingles binary")
     )
-    groups = components(similar_links(written(rest), packed, percent, known=links)).withColumnRenamed("node", "id")
+    groups = components(similar_links(written(rest, "corpus"), packed, percent, known=links)).withColumnRenamed("node", "id")
     repeated = pairs.select("id").distinct().join(groups, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     places = (
         texts.mapInArrow(_places, "doc_id long, key long, number long, id long")

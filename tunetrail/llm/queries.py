@@ -16,6 +16,7 @@ from tunetrail.llm.line_dedup import remove_repeated_lines
 from tunetrail.llm.passage_dedup import remove_repeated_passages
 from tunetrail.llm.topk import top_matches
 from tunetrail.llm.url_filter import Rule, judge_urls
+from tunetrail.plans.workspace import written
 
 URL_RULES = (
     Rule.of("com/", blocks=False),
@@ -81,11 +82,16 @@ def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
-def train_toxicity(spark: SparkSession, tables_dir: str) -> toxicity.Model:
-    """A model of four fifths of the labelled documents."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+def train_toxicity(spark: SparkSession, tables_dir: str, max_texts: int = 20_000) -> toxicity.Model:
+    """A model of labelled documents, without a fifth of them that is held out.
+
+    At most `max_texts` labels are used, those whose doc_id has the smallest hash.  They are chosen before any
+    text is read.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.train(docs.where(~_held_out(5, 0)).join(labels, "doc_id"))
+    labels = labels.where(~_held_out(5, 0)).where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts)
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return toxicity.train(written(docs.join(F.broadcast(labels), "doc_id"), "corpus"), max_texts)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

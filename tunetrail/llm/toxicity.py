@@ -95,15 +95,21 @@ def _text_scores(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarr
     return np.where(np.diff(texts) > 0, best, 0.0) + bias
 
 
-def train(labelled: DataFrame, max_texts: int = 20_000, landmarks: int = 128) -> Model:
+def train(
+    labelled: DataFrame, max_texts: int = 20_000, landmarks: int = 128,
+    max_toxic: int = 5000, max_clean: int = 20_000, max_hard: int = 5000,
+) -> Model:
     """Fit a model to `labelled` (text, toxic: 0 or 1); rows where either is null count for nothing.
 
-    At most `max_texts` texts are used, chosen by their hash.  Labels stand for
+    At most `max_texts` different texts are used, chosen by their hash.  Labels stand for
     whole texts, so words that toxic texts hold far more often than chance are
     the examples of toxic words, and words of clean texts those of clean ones.
     Clean words that a first machine finds most toxic are then added to the
     examples.  Without any such toxic word, the model gives every text the share
     of toxic ones.
+
+    Examples are at most `max_toxic` toxic words, the most telling ones, `max_clean`
+    clean ones by their hash, and twice `max_hard` of the clean ones added later.
     """
     rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     rows = rows.withColumn("h", F.xxhash64("text"))
@@ -121,17 +127,17 @@ def train(labelled: DataFrame, max_texts: int = 20_000, landmarks: int = 128) ->
     # How much likelier a word's texts are if 19 of 20 texts with it are toxic than by chance.
     gain = F.col("toxic") * math.log(0.95 / base) + F.col("clean") * math.log(0.05 / (1 - base))
     bar = math.log(words.where("toxic > 1").count() + 1) + 2
-    toxic = [r.word for r in words.where(gain > bar).orderBy(F.desc(gain), "word").limit(5000).collect()]
+    toxic = [r.word for r in words.where(gain > bar).orderBy(F.desc(gain), "word").limit(max_toxic).collect()]
     if not toxic:
         return even
     clean_words = words.where("clean > 0").where(gain <= 0)  # also those that a toxic text holds by chance
-    clean = [r.word for r in clean_words.orderBy(F.xxhash64("word")).limit(20_000).collect()]
+    clean = [r.word for r in clean_words.orderBy(F.xxhash64("word")).limit(max_clean).collect()]
     marks = toxic[: landmarks // 2] + clean[: landmarks - min(len(toxic), landmarks // 2)]
     weights, bias = _fit(toxic, clean, marks)
     for _ in range(2):
         hard = (
             clean_words.mapInArrow(lambda batches: _score_words(batches, weights), "word string, score double")
-            .orderBy(F.desc("score"), "word").limit(5000).collect()
+            .orderBy(F.desc("score"), "word").limit(max_hard).collect()
         )
         clean = list(dict.fromkeys([*clean, *(r.word for r in hard)]))
         marks = list(dict.fromkeys([*marks, *(r.word for r in hard[: landmarks // 4])]))
@@ -141,8 +147,8 @@ def train(labelled: DataFrame, max_texts: int = 20_000, landmarks: int = 128) ->
         for step in in_steps(batches, "text"):
             yield pa.RecordBatch.from_arrays([pa.array(_text_scores(step.column("text"), weights, bias)), step.column("toxic")], ["top", "toxic"])
 
-    pairs = sample.mapInArrow(tops, "top double, toxic int").toPandas()
-    return Model(weights, bias, *_odds(pairs["top"].to_numpy(), pairs["toxic"].to_numpy()))
+    pairs = sample.mapInArrow(tops, "top double, toxic int").groupBy("top", "toxic").agg(F.count("*").alias("n")).toPandas()
+    return Model(weights, bias, *_odds(*(pairs[c].to_numpy() for c in ("top", "toxic", "n"))))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,14 +212,14 @@ def _fit(toxic: list[str], clean: list[str], marks: list[str], cost: float = 10.
     return table, float(w[-1])
 
 
-def _odds(tops: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the label on the highest word score."""
+def _odds(tops: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of the label on the highest word score; each row stands for `n` texts."""
     x = np.stack([tops, np.ones(len(tops))], axis=1)
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-2
-        w += np.linalg.solve(hessian, x.T @ (toxic - p) - 1e-2 * w)
+        hessian = (x * (n * p * (1 - p))[:, None]).T @ x + np.eye(2) * 1e-2
+        w += np.linalg.solve(hessian, x.T @ (n * (toxic - p)) - 1e-2 * w)
     return float(w[0]), float(w[1])
 
 

@@ -67,8 +67,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_filter_mb: int = 256
     task holds them.
     """
     shapes = sorted({(r.host.count(".") + 1, len(r.path)) for r in rules})
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    judged = pages.select(*kept, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    carried = [F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(kept)]  # names of our own, clear of any column's
+    judged = pages.select(*carried, url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     spots = [
         F.struct(
             (F.length(h := F.substring_index("host", ".", -labels)) + F.least(F.length("path"), F.lit(n))).alias("size"),
@@ -80,12 +81,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_filter_mb: int = 256
     universe = judged.select(F.explode(keys).alias("key")).distinct()
     listed = build_cascade([r.host + r.path for r in rules], universe, max_filter_mb)
     blocked = build_cascade([r.host + r.path for r in rules if r.blocks], universe, max_filter_mb)
-    rule = F.get("_keys", F.array_position(contains(listed, F.col("_keys")), True).cast("int") - 1)
+    rule = F.get("keys", F.array_position(contains(listed, F.col("keys")), True).cast("int") - 1)
     verdict = F.when(F.get(contains(blocked, F.array("rule")), F.lit(0)), "block").otherwise("allow")
-    names = [c for c in judged.columns]
     return (
-        judged.withColumn("_keys", keys).withColumn("rule", rule)
-        .select(*(F.col(f"`{c}`") for c in names), "rule", verdict.alias("verdict"))
+        judged.withColumn("keys", keys).withColumn("rule", rule)
+        .select(*(F.col(f"_{k}").alias(c) for k, c in enumerate(kept)), "host", "path", "rule", verdict.alias("verdict"))
     )
 
 
@@ -169,4 +169,5 @@ def contains(filters: list[Filter], keys: Column) -> Column:
             open_ = open_[hit]
         return pd.Series(np.split(inside, np.cumsum(sizes)[:-1]))
 
-    return test(F.transform(keys, lambda k: _hashes(k)[0]), F.transform(keys, lambda k: _hashes(k)[1]))
+    found = test(F.transform(keys, lambda k: _hashes(k)[0]), F.transform(keys, lambda k: _hashes(k)[1]))
+    return F.zip_with(found, keys, lambda hit, key: hit & key.isNotNull())
