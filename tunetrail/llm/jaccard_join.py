@@ -21,16 +21,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetrail.llm.arrays import in_steps, mixed, shingle_hashes, word_hashes
-from tunetrail.llm.bits import bit_table, may_be_listed
+from tunetrail.llm.bits import bit_table, listed
 from tunetrail.operators.components import components
 from tunetrail.plans.workspace import written
 
 #: Shingles and sets that one tile holds at most, unless a single set is larger.
-TILE_SHINGLES, TILE_SETS = 4_000_000, 4096
+TILE_SHINGLES, TILE_SETS = 2_000_000, 4096
 _BITS = 1024
 _BAND = 1.5
 
@@ -64,14 +64,11 @@ def _placed(docs: DataFrame, width: int, percent: int) -> DataFrame:
         lambda batches: _describe(batches, width),
         "doc_id long, text_key long, n_shingles long, set_id long",
     ), "corpus")
-    signatures = written(docs.select("text").mapInArrow(
-        lambda batches: _signatures(batches, width, percent), "signature long, set_id long"
-    ), "corpus")
-    same = signatures.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"))
-    same = same.where("a < z").select("signature", "a")
-    candidates = components(
-        signatures.join(same, "signature").select("a", F.col("set_id").alias("b"))
+    signatures = docs.select("text").mapInArrow(
+        lambda batches: _signatures(batches, width, percent), "signature long, set_id long, via long"
     )
+    lowest = F.min("set_id").over(Window.partitionBy("signature"))
+    candidates = components(signatures.select(F.coalesce("via", lowest).alias("a"), F.col("set_id").alias("b")))
     one = F.min(F.struct("text_key", "doc_id", "n_shingles")).alias("one")
     wanted = written(
         candidates.withColumnRenamed("node", "set_id")
@@ -152,10 +149,31 @@ def _set_signatures(items: np.ndarray, percent: int) -> list[np.ndarray]:
     return out
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """One set for each signature of a task, and links through `via` to the others that have it there.
+
+    So a signature that very many sets share crosses the shuffle a few times for each task.
+    """
     seen: set[int] = set()  # copies within a task count once
+    found, ids, n = [], [], 0
+
+    def reduced() -> pa.RecordBatch:
+        signatures, sets = np.concatenate([np.empty(0, np.uint64), *found]), np.concatenate([np.empty(0, np.int64), *ids])
+        order = np.lexsort((sets, signatures))
+        signatures, sets = signatures[order], sets[order]
+        new = np.ones(len(sets), bool)
+        new[1:] = signatures[1:] != signatures[:-1]
+        low = sets[new][np.cumsum(new) - 1]
+        links = mixed(low.view(np.uint64) * np.uint64(3) + sets.view(np.uint64))
+        keys, first = np.unique(links[~new], return_index=True)
+        none = pa.nulls(int(new.sum()), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([signatures[new], keys]).view(np.int64)), pa.array(np.concatenate([sets[new], sets[~new][first]])),
+             pa.concat_arrays([none, pa.array(low[~new][first])])],
+            ["signature", "set_id", "via"],
+        )
+
     for step in in_steps(batches, "text"):
-        found, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for items in _sets(step.column("text"), width):
             if not len(items) or (key := _set_id(items)) in seen:
                 continue
@@ -163,10 +181,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
             for part in _set_signatures(items, percent):
                 found.append(part)
                 ids.append(np.full(len(part), key))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(ids))],
-            ["signature", "set_id"],
-        )
+                n += len(part)
+        if n >= size:
+            yield reduced()
+            found, ids, n = [], [], 0
+    yield reduced()
 
 
 def similar_links(
@@ -233,12 +252,11 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     texts = wanted.select("label", "text_key", F.col("doc_id").alias("key")).distinct()
     # Texts that no candidate needs stay where they are, even if the list of candidates is too long for every task.
     needed = bit_table(texts.select(F.xxhash64("text_key", "key").alias("h")))
-    held = docs.where(may_be_listed(needed, F.xxhash64("text_key", F.col("doc_id").cast("long"))))
-    return (
-        held.join(texts, (held.text_key == texts.text_key) & held.doc_id.eqNullSafe(texts.key))
-        .select("label", "text")
-        .mapInArrow(lambda batches: _shingled(batches, width), "label long, set_id long, shingles binary")
+    read = docs.select("text", "text_key", F.col("doc_id").cast("long").alias("own_key")).withColumn("h", F.xxhash64("text_key", "own_key"))
+    sets = read.mapInArrow(
+        lambda batches: _shingled(batches, needed, width), "text_key long, own_key long, set_id long, shingles binary"
     )
+    return sets.join(texts, (sets.text_key == texts.text_key) & sets.own_key.eqNullSafe(texts.key)).select("label", "set_id", "shingles")
 
 
 def _without_lone(wanted: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -270,13 +288,15 @@ def _without_lone(wanted: DataFrame, members: DataFrame, percent: int) -> DataFr
     return wanted.join(lone.select("set_id"), "set_id", "left_anti").select(wanted.columns)
 
 
-def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for step in in_steps(batches, "text"):
-        items = list(_sets(step.column("text"), width))
-        yield pa.RecordBatch.from_arrays(
-            [step.column("label"), pa.array(map(_set_id, items), pa.int64()), pa.array([x.tobytes() for x in items], pa.binary())],
-            ["label", "set_id", "shingles"],
-        )
+def _shingled(batches: Iterator[pa.RecordBatch], needed: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.filter(pa.array(listed(needed, batch.column("h").to_numpy().view(np.uint64))))
+        for step in in_steps([batch], "text"):
+            items = list(_sets(step.column("text"), width))
+            yield pa.RecordBatch.from_arrays(
+                [step.column("text_key"), step.column("own_key"), pa.array(map(_set_id, items), pa.int64()), pa.array([x.tobytes() for x in items], pa.binary())],
+                ["text_key", "own_key", "set_id", "shingles"],
+            )
 
 
 def _forest(table: pa.Table, percent: int) -> pa.Table:
