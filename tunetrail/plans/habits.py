@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunetrail.operators import habits
+from tunetrail.operators import habits, recommend
 from tunetrail.operators.cleaning import clean_plays
 from tunetrail.operators.songs import canonical_songs as songs_of
 from tunetrail.plans.listener import WRAPPED_YEAR, plays
 from tunetrail.plans.sql import CLEAN_PLAYS_SQL
+from tunetrail.plans.workspace import new_run_dir, written
 from tunetrail.sources.tables import read_audio_history
 
 SESSION_GAP_MINUTES = 30
@@ -20,6 +21,18 @@ def canonical_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return songs_of(plays(spark, tables_dir))
 
 
+def listener_artist_recommendations(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Ten new artists for every listener.
+
+    How many held-out artists such lists recover, beside lists of the most-played ones, is written to
+    `quality` under `run_dir`, or a new folder.
+    """
+    run = run_dir or new_run_dir(spark, "listener_artist_recommendations")
+    counts = written(recommend.play_counts(plays(spark, tables_dir)), "recommendations")
+    recommend.recommendation_quality(counts).write.parquet(f"{run}/quality")
+    return recommend.recommend_artists(counts)
+
+
 def listener_hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes and plays per listener, weekday and hour."""
     return habits.hour_profile(plays(spark, tables_dir))
