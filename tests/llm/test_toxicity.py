@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tunetrail.llm import toxicity
 from tunetrail.llm.toxicity import score_toxicity, train
 
 
@@ -41,3 +44,13 @@ def test_no_labels(spark):
     model = train(none)
     assert score_toxicity(none, model).collect() == []
     assert score_toxicity(spark.createDataFrame([("a",)], "text string"), model).first().toxicity == 0.5
+
+
+def test_long_texts_score_as_in_one_piece(monkeypatch):
+    monkeypatch.setattr(toxicity, "_PIECE", 20)
+    rnd = random.Random(5)
+    weights = np.random.default_rng(5).normal(size=1 << 18) - 0.5
+    texts = ["".join(rnd.choice("abcé.1\u3000  \n") for _ in range(rnd.randrange(300))) for _ in range(300)]
+    texts = pa.array([*texts, None, "", "ab " * 9 + "1 " * 40, "x" * 90])
+    assert len(toxicity._pieces("words " * 20)) > 3
+    assert np.allclose(toxicity._scores_in_steps(texts, weights, 0.1), toxicity._text_scores(texts, weights, 0.1))

@@ -26,14 +26,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def in_steps(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a step holds about `STEP_BYTES` of the text column."""
+def in_steps(batches: Iterable[pa.RecordBatch], column: str, size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a step holds about `size` bytes of the text column."""
     for batch in batches:
         text = batch.column(column).cast(pa.large_string())
         ends = _offsets(text)
         at = 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + STEP_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,12 @@ _START, _END = "\x01", "\x02"
 #: Distance from the first letter to the second and the third.
 _SPANS = [(a, b) for b in (2, 3, 4) for a in range(1, b)]
 
+#: Text that is scored at a time, in bytes; longer texts are cut between words, after as many characters.
+_PIECE = 1 << 18
+#: A word of several letters with the white space after it.  No word reaches across its end.
+_BORDER = regex.compile(r"\p{L}{2}[^\x00-\x20\xA0\u3000]*[\x00-\x20\xA0\u3000]")
+_LETTER = regex.compile(r"\p{L}")
+
 
 class Model(NamedTuple):
     weights: np.ndarray  # by hashed subsequence
@@ -90,11 +97,33 @@ def _word_scores(letters: np.ndarray, starts: np.ndarray, weights: np.ndarray) -
 def _text_scores(column: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """The highest word score of each text; that of no subsequence for a text without words."""
     letters, starts, texts = _words(*code_points(column))
-    scores = np.concatenate([_word_scores(letters, starts, weights), [0.0]])
+    scores = np.concatenate([_word_scores(letters, starts, weights), [-np.inf]])
     best = np.maximum.reduceat(scores, texts[:-1]) if len(column) else scores[:0]
     return np.where(np.diff(texts) > 0, best, 0.0) + bias
 
 
+def _pieces(text: str) -> list[str]:
+    """Cut a long text where no word is split, so that each piece holds a word."""
+    pieces, at = [], 0
+    while (border := _BORDER.search(text, at + _PIECE)) and _LETTER.search(text, border.end()):
+        pieces.append(text[at : border.end()])
+        at = border.end()
+    return [*pieces, text[at:]]
+
+
+def _scores_in_steps(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    """The scores of `_text_scores`, in memory that does not grow with the number or length of texts."""
+    scores = [np.empty(0)]
+    for step in in_steps([pa.RecordBatch.from_arrays([texts], ["text"])], "text", _PIECE):
+        texts = step.column("text")
+        if len(texts) == 1:
+            parts = [_text_scores(pa.array([piece]), weights, bias) for piece in _pieces(texts[0].as_py() or "")]
+            scores.append(np.max(parts, axis=0))
+        else:
+            scores.append(_text_scores(texts, weights, bias))
+    return np.concatenate(scores)
+
+
 def train(
     labelled: DataFrame, max_texts: int = 20_000, landmarks: int = 128,
     max_toxic: int = 5000, max_clean: int = 20_000, max_hard: int = 5000,
@@ -144,8 +173,9 @@ def train(
         weights, bias = _fit(toxic, clean, marks)
 
     def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for step in in_steps(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(_text_scores(step.column("text"), weights, bias)), step.column("toxic")], ["top", "toxic"])
+        for batch in batches:
+            scores = _scores_in_steps(batch.column("text"), weights, bias)
+            yield pa.RecordBatch.from_arrays([pa.array(scores), batch.column("toxic")], ["top", "toxic"])
 
     pairs = sample.mapInArrow(tops, "top double, toxic int").groupBy("top", "toxic").agg(F.count("*").alias("n")).toPandas()
     return Model(weights, bias, *_odds(*(pairs[c].to_numpy() for c in ("top", "toxic", "n"))))
@@ -231,12 +261,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """
     others = [c for c in docs.columns if c != "toxicity"]
 
-    @F.pandas_udf("double")
-    def toxicity(texts):
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        steps = in_steps([pa.RecordBatch.from_arrays([column], ["text"])], "text")
-        scores = [_text_scores(step.column("text"), model.weights, model.bias) for step in steps]
-        odds = np.clip(np.concatenate([np.empty(0), *scores]) * model.slope + model.offset, -30, 30)
-        return texts.__class__(1 / (1 + np.exp(-odds)))
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        odds = _scores_in_steps(texts, model.weights, model.bias) * model.slope + model.offset
+        return pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
     return docs.select(*(F.col(f"`{c}`") for c in others), toxicity("text").alias("toxicity"))
