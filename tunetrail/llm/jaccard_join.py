@@ -289,14 +289,13 @@ def _without_lone(wanted: DataFrame, members: DataFrame, percent: int) -> DataFr
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], needed: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.filter(pa.array(listed(needed, batch.column("h").to_numpy().view(np.uint64))))
-        for step in in_steps([batch], "text"):
-            items = list(_sets(step.column("text"), width))
-            yield pa.RecordBatch.from_arrays(
-                [step.column("text_key"), step.column("own_key"), pa.array(map(_set_id, items), pa.int64()), pa.array([x.tobytes() for x in items], pa.binary())],
-                ["text_key", "own_key", "set_id", "shingles"],
-            )
+    for step in in_steps(batches, "text"):
+        step = step.filter(pa.array(listed(needed, step.column("h").to_numpy().view(np.uint64))))
+        items = list(_sets(step.column("text"), width))
+        yield pa.RecordBatch.from_arrays(
+            [step.column("text_key"), step.column("own_key"), pa.array(map(_set_id, items), pa.int64()), pa.array([x.tobytes() for x in items], pa.binary())],
+            ["text_key", "own_key", "set_id", "shingles"],
+        )
 
 
 def _forest(table: pa.Table, percent: int) -> pa.Table:
