@@ -17,7 +17,9 @@ from tunetrail.operators import metrics, series
 from tunetrail.operators.cleaning import clean_plays
 from tunetrail.sources.archives import ingest_archives
 from tunetrail.sources.tables import read_audio_history, read_export_archives
+from tunetrail.schema import RAW_SCHEMA
 from tunetrail.streaming import aggregates as agg
+from tunetrail.streaming import jobs
 from tunetrail.streaming.clean import start_clean_stream
 from tunetrail.streaming.ingest import start_archive_ingest
 from tunetrail.streaming.sources import archive_rows_stream, raw_records_stream
@@ -115,6 +117,33 @@ def test_summary_and_bursts_streams_equal_batch(spark, data_dir, landing_files):
     assert not diff, diff
 
 
+@pytest.mark.parametrize("kind", ["summary", "bursts"])
+def test_written_results_equal_batch_after_every_run(spark, data_dir, kind):
+    """After each run, the written results equal the batch query over all that has landed."""
+    keys, measures, result, batch = {
+        "summary": (agg.FACT_KEYS, agg.fact_measures(), lambda f: metrics.summary_from_facts(f, ("username",)),
+                    lambda plays: metrics.listening_summary(plays, ("username",))),
+        "bursts": (agg.DAILY_SONG_KEYS, agg.song_measures(), jobs.bursts_from_songs,
+                   lambda plays: series.hyperfixation_songs(plays, ("username",), n_days=7)),
+    }[kind]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_audio_history(spark, f"{data_dir}/sf0.001").repartition(3).write.parquet(f"{root}/parts")
+    log, snapshots, results = f"{root}/log", f"{root}/snapshots", f"{root}/results"
+    files = sorted(glob.glob(f"{root}/parts/part-*.parquet"))
+    for wave in (files[:1], files[1:]):
+        land(wave, f"{root}/landing")
+        agg.start_aggregate_stream(
+            raw_records_stream(spark, f"{root}/landing", max_files_per_trigger=1), keys, measures, log,
+            f"{root}/checkpoint", after_batch=agg.results_writer(log, keys, snapshots, result, results),
+        ).awaitTermination()
+        agg.compact_changelog(spark, log, keys, snapshots)
+        expected = batch(clean_plays(spark.read.schema(RAW_SCHEMA).parquet(f"{root}/landing")))
+        got = agg.current_results(spark, results).select(*expected.columns)
+        diff = first_difference(spark_rows(got), spark_rows(expected))
+        assert not diff, diff
+    assert got.count() > 0
+
+
 def test_archive_ingest_stream_equals_batch(spark, data_dir):
     stage = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     archives = read_export_archives(spark, f"{data_dir}/sf0.01")

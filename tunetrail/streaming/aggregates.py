@@ -50,18 +50,67 @@ def start_aggregate_stream(
     changelog_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    after_batch: Callable[[SparkSession, int], None] | None = None,
 ) -> StreamingQuery:
-    """Clean a raw stream, aggregate it by `keys` and keep a changelog."""
+    """Clean a raw stream, aggregate it by `keys` and keep a changelog.
+
+    `after_batch` runs once a batch's changes are written, before the batch counts as done.
+    """
+    log = changelog_writer(changelog_path)
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        log(changes, batch_id)
+        if after_batch:
+            after_batch(changes.sparkSession, batch_id)
+
     agg = clean_plays(raw_stream).groupBy(*keys).agg(*measures)
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(changelog_path))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def results_writer(
+    changelog_path: str,
+    keys: Sequence[str],
+    snapshot_path: str,
+    result: Callable[[DataFrame], DataFrame],
+    results_path: str,
+) -> Callable[[SparkSession, int], None]:
+    """Function for `after_batch` that keeps a table of results per listener written.
+
+    `result` computes them from the current rows.  Only listeners that the batch
+    changed are computed again.  Their rows go to a folder of the batch and attempt;
+    a listener without any result left gets one row with a false `_found`.
+    """
+
+    def write(spark: SparkSession, batch_id: int) -> None:
+        log = spark.read.parquet(changelog_path)
+        changed = log.where(F.col("batch_id") == batch_id).select(F.col(USERNAME).alias("_changed")).distinct()
+        same = F.col(USERNAME).eqNullSafe(F.col("_changed"))
+        rows = current_rows(spark, changelog_path, keys, snapshot_path).join(changed, same, "left_semi")
+        found = result(rows).withColumn("_found", F.lit(True))
+        whole = changed.join(found, same, "left").select(
+            F.col("_changed").alias(USERNAME),
+            *[c for c in found.columns if c not in (USERNAME, "_found")],
+            F.coalesce("_found", F.lit(False)).alias("_found"),
+        )
+        changelog_writer(results_path)(whole, batch_id)
+
+    return write
+
+
+def current_results(spark: SparkSession, results_path: str) -> DataFrame:
+    """Every listener's results as of the newest batch that changed them."""
+    rows = spark.read.parquet(results_path).withColumn("_version", F.struct("batch_id", "attempt"))
+    newest = rows.groupBy(F.col(USERNAME).alias("_name")).agg(F.max("_version").alias("_newest"))
+    current = F.col(USERNAME).eqNullSafe(F.col("_name")) & (F.col("_version") == F.col("_newest"))
+    return rows.where("_found").join(newest, current, "left_semi").drop("_version", "_found", "batch_id", "attempt")
+
+
 def current_rows(
     spark: SparkSession,
     changelog_path: str,

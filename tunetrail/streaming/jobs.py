@@ -47,6 +47,19 @@ def _maintain(spark: SparkSession, tables_dir: str, run_dir: str | None, job: st
     return agg.current_rows(spark, f"{run}/changelog", keys, f"{run}/snapshots")
 
 
+def _maintain_results(spark: SparkSession, tables_dir: str, run_dir: str | None, job: str, keys, measures, result) -> DataFrame:
+    """Like `_maintain`, for results per listener that each batch writes anew for the listeners it changed."""
+    run = run_dir or new_run_dir(spark, job)
+    log, snapshots, results = f"{run}/changelog", f"{run}/snapshots", f"{run}/results"
+    query = agg.start_aggregate_stream(
+        _raw(spark, tables_dir), keys, measures, log, f"{run}/checkpoint",
+        after_batch=agg.results_writer(log, keys, snapshots, result, results),
+    )
+    query.awaitTermination()
+    agg.compact_changelog(spark, log, keys, snapshots)
+    return agg.current_results(spark, results)
+
+
 def stream_clean_listening_history(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Clean raw records as a stream into the cleaned plays table."""
     run = run_dir or new_run_dir(spark, "stream_clean_listening_history")
@@ -90,22 +103,16 @@ def stream_listener_summary(spark: SparkSession, tables_dir: str, run_dir: str |
     """Keep each listener's all-time summary current, distinct counts exact.
 
     The stream maintains play facts per (listener, date, URI, artist,
-    album); the summary is an aggregate over those facts.
+    album); each batch writes the summaries of its listeners from those facts.
     """
-    facts = _maintain(spark, tables_dir, run_dir, "stream_listener_summary", agg.FACT_KEYS, agg.fact_measures())
-    return summary_from_facts(facts, (USERNAME,))
+    return _maintain_results(
+        spark, tables_dir, run_dir, "stream_listener_summary", agg.FACT_KEYS, agg.fact_measures(),
+        lambda facts: summary_from_facts(facts, (USERNAME,)),
+    )
 
 
-def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Keep each listener's seven-day burst peaks per song current.
-
-    The stream maintains daily song rows with first-seen names (a late play
-    with an earlier logged time can rename a day's row); bursts are computed
-    from them.
-    """
-    rows = _maintain(
-        spark, tables_dir, run_dir, "stream_listener_hyperfixation", agg.DAILY_SONG_KEYS, agg.song_measures()
-    )
+def bursts_from_songs(rows: DataFrame) -> DataFrame:
+    """Burst peaks per listener and song from the maintained daily song rows."""
     daily = rows.select(
         USERNAME,
         "date",
@@ -118,6 +125,19 @@ def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str, run_dir:
     return hyperfixation_from_daily(daily, (USERNAME,), BURST_DAYS)
 
 
+def stream_listener_hyperfixation(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Keep each listener's seven-day burst peaks per song current.
+
+    The stream maintains daily song rows with first-seen names (a late play
+    with an earlier logged time can rename a day's row); each batch writes the
+    bursts of its listeners from them, which replace all their earlier ones.
+    """
+    return _maintain_results(
+        spark, tables_dir, run_dir, "stream_listener_hyperfixation", agg.DAILY_SONG_KEYS, agg.song_measures(),
+        bursts_from_songs,
+    )
+
+
 def incremental_archive_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Ingest export archives as a stream into the raw history table."""
     run = run_dir or new_run_dir(spark, "incremental_archive_ingest")
