@@ -65,6 +65,12 @@ def test_small_bit_tables_change_nothing(spark):
     assert sorted(map(tuple, collocations(spark.createDataFrame(docs, SCHEMA), 4, 50, table_bits=64).collect())) == plain(docs, 4, 50)
 
 
+def test_languages_with_like_names_are_counted_apart(spark):
+    langs = ["english-british", "swedish-british", "scots-x-british"]
+    docs = [(k, text, langs[k % 3]) for k, (_, text, _) in enumerate(made_docs(5, 150))]
+    assert sorted(map(tuple, collocations(spark.createDataFrame(docs, SCHEMA), 6, 50).collect())) == plain(docs, 6, 50)
+
+
 def test_nothing_to_find(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(1, None, None), (2, "", "en"), (3, "one two", "en")], SCHEMA)).collect() == []
