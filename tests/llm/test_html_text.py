@@ -4,7 +4,7 @@ import html
 import random
 import re
 
-from tunetrail.llm.html_text import extract_text, parse
+from tunetrail.llm.html_text import _alike, _pairs, extract_text, parse
 
 SCHEMA = "page_id long, url string, html string"
 SYLLABLES = "ka lo mi ne su ta ri vo be du".split()
@@ -70,6 +70,25 @@ def test_blocks_references_and_broken_markup():
     assert blocks("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after") == ["deep", "after"]
 
 
+def test_alignment_is_the_longest_for_lists_of_any_length():
+    texts = [["p", []]] * 1100
+    pairs = list(_pairs([["h2", []], *texts], [*texts, ["h2", []]]))
+    assert [p for p in pairs if None not in p] == [(k + 1, k) for k in range(1100)]
+
+    made = random.Random(6)
+    for _ in range(300):
+        a, b = ([[made.choice("pq"), [[c, []] for c in made.sample("xyz", made.randint(0, 3))]] for _ in range(made.randint(0, 12))] for _ in "ab")
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i in range(len(a) - 1, -1, -1):
+            for j in range(len(b) - 1, -1, -1):
+                best[i][j] = max(best[i + 1][j], best[i][j + 1], _alike(a[i], b[j]) * (best[i + 1][j + 1] + 1))
+        pairs = list(_pairs(a, b))
+        assert [i for i, _ in pairs if i is not None] == list(range(len(a)))
+        assert [j for _, j in pairs if j is not None] == list(range(len(b)))
+        both = [(i, j) for i, j in pairs if i is not None and j is not None]
+        assert len(both) == best[0][0] and all(_alike(a[i], b[j]) for i, j in both)
+
+
 def test_odd_rows(spark):
     frame = spark.createDataFrame(
         [(1, None, None, "x", 1), (2, "no url", "<p>One &amp; two", None, 2), (2, "no url", "<p>One &amp; two", None, 2), (3, "http://a/", "", "x", 3)],
