@@ -5,7 +5,8 @@ import tempfile
 
 import pytest
 
-from tunetrail.operators.cleaning import clean_plays
+from rows import raw_frame, raw_row
+from tunetrail.operators.cleaning import clean_plays, duplicate_records
 from tunetrail.plans import cleaning, listener, platform
 from tunetrail.sources.tables import read_audio_history
 
@@ -64,3 +65,11 @@ def test_top_song_curves_read_the_plays_once(spark, tables):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
+
+
+def test_only_records_that_occur_again_are_grouped_whole(spark):
+    rows = [raw_row(username="a", episode_name="x"), raw_row(username="a", episode_show_name="x"),
+            raw_row(username="b"), raw_row(username="b"), raw_row(username="c")]
+    copies = duplicate_records(raw_frame(spark, rows))
+    assert "LeftSemi" in plan_of(copies)
+    assert [(r.copies, r.username) for r in copies.collect()] == [(2, "b")]

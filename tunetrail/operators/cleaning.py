@@ -169,11 +169,14 @@ def duplicate_records(raw: DataFrame, columns: Sequence[str] = tuple(RAW_COLUMNS
     """Distinct raw records that occur more than once, with their copy count.
 
     Grouping treats null as equal to null, so records with the same nulls
-    are copies.  Partial aggregation on the map side keeps the shuffle to
-    one row per distinct record per partition.
+    are copies.  Hashes of the records are dealt out and counted first, so that
+    tasks hold whole records only where a hash occurs again.
     """
+    hashed = raw.select(*columns, F.xxhash64(*columns).alias("_hash"))
+    again = hashed.select("_hash").repartition("_hash").groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
-        raw.groupBy(*columns)
+        hashed.join(again, "_hash", "left_semi")
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("copies", *columns)
