@@ -73,5 +73,24 @@ def test_quoted_passages_hide_no_copies(spark, monkeypatch):
     assert sorted(map(tuple, similar_groups(docs, 5, 80).collect())) == brute(rows, 5, 80)
 
 
+def test_quoted_passages_make_no_candidates(spark, monkeypatch):
+    """Invented texts that quote the same passage are compared with their near copies only."""
+    sizes = []
+    links = jaccard_join.similar_links
+
+    def counted(wanted, *rest):
+        sizes.extend(r["count"] for r in wanted.groupBy("label").count().collect())
+        return links(wanted, *rest)
+
+    monkeypatch.setattr(jaccard_join, "similar_links", counted)
+    quoted = [f"q{k}" for k in range(150)]
+    texts = [[f"t{base}-{k}" for k in range(150)] + quoted for base in range(60)]
+    texts += [[*text[:-1], "changed"] for text in texts[:10]]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_groups(docs, 5, 80).collect()}
+    assert got == {k: k if k < 60 else k - 60 for k in range(70)}
+    assert sizes == [2] * 10
+
+
 def test_no_rows(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
