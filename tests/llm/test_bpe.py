@@ -1,7 +1,9 @@
 """Token ids against the tokenizer library on whole texts, and the round trip back to bytes."""
 
 import os
+from collections import Counter
 
+import pyarrow as pa
 import tiktoken
 
 from tunetrail.llm import bpe
@@ -28,3 +30,13 @@ def test_equals_library_and_round_trip(spark, tables, monkeypatch):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.decode(bpe.encode(docs, bpe.read_ranks(PATH)), bpe.read_ranks(PATH)).collect() == []
+
+
+def test_long_texts_fill_small_blocks():
+    """Invented texts of 20 MB: no block, which one task holds in memory, has much more than 8 MB of them."""
+    step = pa.RecordBatch.from_pydict({"row": [{"k": 1}] * 4, "text": ["some words again " * 15_000] * 4})
+    texts = [batch for batch in bpe._split(iter([step] * 20), 4) if batch["codes"].null_count == 0 and batch["words"].null_count]
+    held = Counter()
+    for batch in texts:
+        held[batch["block"][0].as_py()] += 255_000 * len(batch)
+    assert sum(held.values()) == 80 * 255_000 and max(held.values()) < 10 << 20
