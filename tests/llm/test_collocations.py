@@ -2,10 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tunetrail.llm import collocations as steps
 from tunetrail.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -71,6 +75,25 @@ def test_languages_with_like_names_are_counted_apart(spark):
     assert sorted(map(tuple, collocations(spark.createDataFrame(docs, SCHEMA), 6, 50).collect())) == plain(docs, 6, 50)
 
 
+def test_a_task_holds_few_copies_of_its_paths():
+    """Invented texts of numbers; a task that sorts and sends `held` paths needs a few times their size."""
+    made, held = random.Random(6), 400_000
+    texts = [[" ".join(str(made.randrange(3000)) for _ in range(5000)) for _ in range(10)] for _ in range(20)]
+    batches = (pa.RecordBatch.from_pydict({"text": text, "lang": ["en"] * 10}) for text in texts)
+    every = np.full(8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        sent = 0
+        for batch in steps._pieces(steps._paths(batches, every, every, held), np.empty(0, f"S{8 * steps.LONGEST}")):
+            sent += sum(len(piece.as_py()) for piece in batch.column("piece"))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    size = 8 * steps.LONGEST
+    assert sent // (size + 8) == 20 * 10 * 4999
+    assert most < 7 * held * size
+
+
 def test_nothing_to_find(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(1, None, None), (2, "", "en"), (3, "one two", "en")], SCHEMA)).collect() == []
