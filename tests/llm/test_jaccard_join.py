@@ -92,5 +92,26 @@ def test_quoted_passages_make_no_candidates(spark, monkeypatch):
     assert sizes == [2] * 10
 
 
+@pytest.mark.parametrize("compared", [1 << 14, 5])
+def test_whole_sets_move_only_with_a_possible_partner(spark, monkeypatch, compared):
+    """Invented texts put together from the same passages, no two of them alike, and near copies of three."""
+    monkeypatch.setattr(jaccard_join, "BITMAP_SETS", compared)
+    moved = []
+    links = jaccard_join.similar_links
+
+    def seen(wanted, *rest):
+        moved.extend(r.set_id for r in wanted.collect())
+        return links(wanted, *rest)
+
+    monkeypatch.setattr(jaccard_join, "similar_links", seen)
+    passages = [" ".join(f"p{k}-{w}" for w in range(40)) for k in range(31)]
+    texts = [" ".join(passages[(k * step) % 31] for step in (1, 7, 11, 13)) + f" end{k}" for k in range(1, 31)]
+    texts += [text + " changed" for text in texts[:3]]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_groups(docs, 3, 90).collect())) == brute(rows, 3, 90)
+    assert len(moved) == 6 if compared > 5 else len(moved) > 6
+
+
 def test_no_rows(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
